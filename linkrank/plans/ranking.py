@@ -243,7 +243,7 @@ def state_text_roundtrip(
     )
 
 
-def _resume(state: DataFrame, rounds: int, materialize=None) -> DataFrame:
+def resume_state(state: DataFrame, rounds: int, materialize=None) -> DataFrame:
     """Run ``rounds`` more rounds from state rows ``title, rank, links``."""
     prepared = state.select("title", "rank", distinct_out_links(F.col("links"), F.col("title")).alias("links"))
     edges = prepared.select(
@@ -299,5 +299,5 @@ def resume_from_saved_rounds(spark: SparkSession, state_path: str, total_rounds:
     saved = spark.read.parquet(state_path)
     last = saved.agg(F.max("round").alias("r")).collect()[0]["r"]
     state = saved.where(F.col("round") == last).select("title", "rank", "links")
-    ranks = _resume(state, total_rounds - last)
+    ranks = resume_state(state, total_rounds - last)
     return ranks.select("title", "rank")

@@ -21,6 +21,8 @@ from linkrank.functions.numbers import parse_decimal, shortest_decimal
 from linkrank.functions.text import pack_links, unpack_links
 
 STATE_COLUMNS = ["title", "rank", "links"]
+# Characters that cannot appear in a title or link of text state (field and list separators).
+TEXT_UNSAFE = "[,\t]"
 
 
 def parse_state_lines(lines: DataFrame, line_col: str = "line") -> tuple[DataFrame, DataFrame]:
@@ -59,8 +61,7 @@ def parse_state_lines(lines: DataFrame, line_col: str = "line") -> tuple[DataFra
 
 def text_safe(title: Column, links: Column) -> Column:
     """True when neither the title nor any link holds a comma or TAB."""
-    bad = F.lit("[,\t]")
-    return ~title.rlike("[,\t]") & (F.size(F.filter(links, lambda x: x.rlike(bad))) == 0)
+    return ~title.rlike(TEXT_UNSAFE) & (F.size(F.filter(links, lambda x: x.rlike(TEXT_UNSAFE))) == 0)
 
 
 def state_line(title: Column, rank: Column, links: Column) -> Column:
