@@ -12,6 +12,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from linkrank.session import ship_by_value
 
@@ -27,7 +28,7 @@ def _shortest(value: float) -> str | None:
     return np.format_float_positional(value, unique=True, trim="0")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _shortest_decimal_udf(values: pd.Series) -> pd.Series:
     return pd.Series([_shortest(v) for v in values.astype("float64")], dtype=object)
 

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from linkrank.functions.text import distinct_out_links
 from linkrank.operators.ordering import previous_values
 
-EMPTY = F.array().cast("array<string>")
+def _empty():
+    return F.array().cast("array<string>")
 
 
 def revision_diffs(revs: DataFrame) -> DataFrame:
@@ -26,7 +27,7 @@ def revision_diffs(revs: DataFrame) -> DataFrame:
     own = revs.withColumn("_links", distinct_out_links(F.col("links"), F.col("title")))
     order = [F.col("ts").asc(), F.col("rev_id").asc_nulls_first(), F.col("links").asc()]
     linked = previous_values(own, ["title"], order, ["_links"])
-    prev = F.coalesce(F.col("prev__links"), EMPTY)
+    prev = F.coalesce(F.col("prev__links"), _empty())
     return linked.select(
         "title",
         "rev_id",
@@ -48,7 +49,7 @@ def link_intervals(revs: DataFrame) -> DataFrame:
         "title", "ts", distinct_out_links(F.col("_s.links"), F.col("title")).alias("_links")
     )
     linked = previous_values(states, ["title"], [F.col("ts").asc()], ["_links"])
-    prev = F.coalesce(F.col("prev__links"), EMPTY)
+    prev = F.coalesce(F.col("prev__links"), _empty())
     added = linked.select(
         F.col("title").alias("src"), F.explode(F.array_except("_links", prev)).alias("dst"), "ts", F.lit(True).alias("is_add")
     )

@@ -65,3 +65,10 @@ def rank_current_graph(spark: SparkSession, data_dir: str, rounds: int = DEFAULT
     snapshot = merged_snapshot(spark, data_dir, base_path).read()
     vertices, edges = default_graph(snapshot)
     return pagerank(vertices, edges, rounds)
+
+
+# Reference SQL (DuckDB) over a view named revision_feed.
+FEED_DEDUPE_SQL = """
+SELECT event_id, page_id, rev_id, title, rev_ts, ingested_at, editor, minor, links, comment FROM (
+  SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY ingested_at) AS n FROM revision_feed)
+WHERE n = 1"""

@@ -10,6 +10,7 @@ from linkrank.operators import graph as G
 from linkrank.operators import revisions as R
 from linkrank.plans.common import DEFAULT_CUTOFF, cutoff_literal, snapshot_at, valid_log
 from linkrank.operators.pagerank import reliable_checkpoint
+from linkrank.plans.revisions import PARSED_REVISIONS_CTE
 
 
 def link_edges_at_cutoff(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
@@ -78,3 +79,25 @@ def graph_summary_at_cutoff(spark: SparkSession, data_dir: str, cutoff: str = DE
             "repeated_links": G.sum_of(G.repeated_link_count(snap), "repeated_links"),
         }
     )
+
+
+# Reference SQL (DuckDB) for the default-profile graph at 2006-07-01T00:00:00Z,
+# continuing the parsed-log CTE of the revision jobs.
+DEFAULT_GRAPH_CTE = f"""{PARSED_REVISIONS_CTE},
+until AS (SELECT * FROM valid WHERE ts IS NULL OR ts <= TIMESTAMPTZ '2006-07-01 00:00:00+00'),
+latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY title ORDER BY ts DESC NULLS LAST, rev_id DESC NULLS LAST, links DESC) AS n
+    FROM until) WHERE n = 1),
+e AS (SELECT DISTINCT title AS src, unnest(links) AS dst FROM latest),
+edges AS (SELECT src, dst FROM e WHERE dst <> src),
+vertices AS (
+  SELECT title, bool_or(has_revision) AS has_revision FROM (
+    SELECT title, true AS has_revision FROM latest
+    UNION ALL SELECT dst, false FROM edges) GROUP BY title)"""
+
+LINK_EDGES_AT_CUTOFF_SQL = f"""WITH {DEFAULT_GRAPH_CTE}
+SELECT src, dst FROM edges"""
+
+GRAPH_VERTICES_AT_CUTOFF_SQL = f"""WITH {DEFAULT_GRAPH_CTE}
+SELECT title, has_revision FROM vertices"""

@@ -22,8 +22,12 @@ from linkrank.session import fresh_path
 from linkrank.sources.state import read_state_text, write_state_table, write_state_text
 from linkrank.sources.text import pair_line, tsv_line, write_lines
 from linkrank.functions.numbers import shortest_decimal
+from linkrank.plans.graphs import DEFAULT_GRAPH_CTE
+from linkrank.plans.revisions import PARSED_REVISIONS_CTE
 
-RANK_ORDER = [F.col("rank").desc(), F.col("title").asc()]
+def rank_order_columns() -> list:
+    """Falling rank, ties broken by ascending binary title order."""
+    return [F.col("rank").desc(), F.col("title").asc()]
 
 
 def default_ranks(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF, rounds: int = DEFAULT_ROUNDS) -> DataFrame:
@@ -60,7 +64,7 @@ def pagerank_one_round(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT
 def rank_order(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF, rounds: int = DEFAULT_ROUNDS) -> DataFrame:
     """Whole ranking in falling order with 1-based positions (ties broken by title)."""
     ranks = default_ranks(spark, data_dir, cutoff, rounds)
-    return with_positions(ranks, RANK_ORDER).select("position", "title", "rank")
+    return with_positions(ranks, rank_order_columns()).select("position", "title", "rank")
 
 
 def rank_log_all(
@@ -76,7 +80,7 @@ def rank_log_all(
     """
     cutoff_literal(cutoff)
     PR.check_rounds(rounds)
-    placed = with_positions(default_ranks(spark, data_dir, cutoff, rounds), RANK_ORDER)
+    placed = with_positions(default_ranks(spark, data_dir, cutoff, rounds), rank_order_columns())
     write_lines(placed, out_path or fresh_path(spark, "rank-pairs"), pair_line(F.col("title"), shortest_decimal(F.col("rank"))))
     return placed.select("title", "rank", F.col("position").cast("int").alias("position"))
 
@@ -85,7 +89,7 @@ def write_rank_pairs(
     spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF, rounds: int = DEFAULT_ROUNDS, out_path: str | None = None
 ) -> DataFrame:
     """``(title,rank)`` text lines in falling rank order; fails if the output folder exists."""
-    placed = with_positions(default_ranks(spark, data_dir, cutoff, rounds), RANK_ORDER)
+    placed = with_positions(default_ranks(spark, data_dir, cutoff, rounds), rank_order_columns())
     lines = placed.select(
         F.col("position").cast("int").alias("position"),
         pair_line(F.col("title"), shortest_decimal(F.col("rank"))).alias("line"),
@@ -106,8 +110,8 @@ def top_ranked_pages(
     spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF, rounds: int = DEFAULT_ROUNDS, k: int = 100
 ) -> DataFrame:
     """The ``k`` highest-ranked pages with positions 1..k."""
-    top = default_ranks(spark, data_dir, cutoff, rounds).orderBy(*RANK_ORDER).limit(k)
-    return top.select(F.row_number().over(Window.orderBy(*RANK_ORDER)).cast("int").alias("position"), "title", "rank")
+    top = default_ranks(spark, data_dir, cutoff, rounds).orderBy(*rank_order_columns()).limit(k)
+    return top.select(F.row_number().over(Window.orderBy(*rank_order_columns())).cast("int").alias("position"), "title", "rank")
 
 
 def approx_rank_quantiles(
@@ -301,3 +305,37 @@ def resume_from_saved_rounds(spark: SparkSession, state_path: str, total_rounds:
     state = saved.where(F.col("round") == last).select("title", "rank", "links")
     ranks = resume_state(state, total_rounds - last)
     return ranks.select("title", "rank")
+
+
+def _rounds_sql(rounds: int) -> str:
+    """CTEs r1..rN of synchronous rounds over views ``vertices(title)`` and ``w(src, dst, share_of_src)``."""
+    steps = []
+    for r in range(1, rounds + 1):
+        steps.append(
+            f"""r{r} AS (
+  SELECT v.title, 0.15::DOUBLE + 0.85::DOUBLE * coalesce(c.total, 0::DOUBLE) AS rank
+  FROM vertices v LEFT JOIN (
+    SELECT dst, sum(p.rank * w.share_of_src) AS total FROM w JOIN r{r - 1} p ON w.src = p.title GROUP BY dst) c
+  ON c.dst = v.title)"""
+        )
+    return ",\n".join(steps)
+
+
+# Reference SQL (DuckDB): default-profile ranks after ten rounds with positions.
+RANK_LOG_ALL_SQL = f"""WITH {DEFAULT_GRAPH_CTE},
+w AS (SELECT src, dst, 1.0::DOUBLE / count(*) OVER (PARTITION BY src) AS share_of_src FROM edges),
+r0 AS (SELECT title, 1.0::DOUBLE AS rank FROM vertices),
+{_rounds_sql(10)}
+SELECT title, rank, CAST(row_number() OVER (ORDER BY rank DESC, title) AS INTEGER) AS position FROM r10"""
+
+# Reference SQL (DuckDB): second-profile ranks after ten rounds.
+RANK_LOG_EXISTING_SQL = f"""WITH {PARSED_REVISIONS_CTE},
+timed AS (SELECT * FROM valid WHERE ts IS NOT NULL AND ts <= TIMESTAMPTZ '2006-07-01 00:00:00+00'),
+newest AS (SELECT title, max(ts) AS ts FROM timed GROUP BY title),
+tied AS (SELECT t.* FROM timed t JOIN newest n ON t.title = n.title AND t.ts = n.ts),
+vertices AS (SELECT DISTINCT title FROM tied),
+edges AS (SELECT DISTINCT title AS src, unnest(links) AS dst FROM tied),
+w AS (SELECT src, dst, 1.0::DOUBLE / count(*) OVER (PARTITION BY src) AS share_of_src FROM edges WHERE dst <> src),
+r0 AS (SELECT title, 1.0::DOUBLE AS rank FROM vertices),
+{_rounds_sql(10)}
+SELECT title, rank FROM r10"""

@@ -97,3 +97,47 @@ def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_table(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Materialised default-profile snapshot (shared by the graph jobs)."""
     return snapshot_at(spark, data_dir, cutoff)
+
+
+# Reference SQL (DuckDB) for the parsed log, over a view named revision_log.
+# It splits records into lines and picks the last header and link lines with
+# list functions, independently of the regular expressions used above.
+PARSED_REVISIONS_CTE = """
+rl_lines AS (
+  SELECT record, string_split(record, chr(10)) AS lines FROM revision_log),
+rl_tags AS (
+  SELECT record,
+         list_filter(lines, lambda l: starts_with(l, 'REVISION ')) AS hs,
+         list_filter(lines, lambda l: l = 'MAIN' OR starts_with(l, 'MAIN ')) AS ms
+  FROM rl_lines),
+rl_tokens AS (
+  SELECT record,
+         CASE WHEN len(hs) > 0 THEN string_split(hs[-1], ' ') END AS t,
+         CASE WHEN len(ms) > 0 THEN list_filter(string_split(substr(ms[-1], 6), ' '), lambda x: x <> '') END AS links
+  FROM rl_tags),
+parsed AS (
+  SELECT record,
+         CASE WHEN regexp_full_match(t[2], '[0-9]+') THEN TRY_CAST(t[2] AS BIGINT) END AS page_id,
+         CASE WHEN regexp_full_match(t[3], '[0-9]+') THEN TRY_CAST(t[3] AS BIGINT) END AS rev_id,
+         CASE WHEN t[4] <> '' THEN t[4] END AS title,
+         t[5] AS ts_text,
+         CASE WHEN regexp_full_match(t[5], '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(Z|[+-][0-9]{2}:[0-9]{2})')
+              THEN try_strptime(replace(t[5], 'Z', '+00:00'), '%Y-%m-%dT%H:%M:%S%z') END AS ts,
+         t IS NOT NULL AS has_header,
+         links
+  FROM rl_tokens),
+valid AS (
+  SELECT * FROM parsed WHERE title IS NOT NULL AND links IS NOT NULL)"""
+
+PARSE_REVISIONS_SQL = f"""WITH {PARSED_REVISIONS_CTE}
+SELECT page_id, rev_id, title, ts_text, ts, links FROM parsed"""
+
+VALID_REVISIONS_SQL = f"""WITH {PARSED_REVISIONS_CTE}
+SELECT title, rev_id, ts, links FROM valid"""
+
+LATEST_REVISION_AT_CUTOFF_SQL = f"""WITH {PARSED_REVISIONS_CTE},
+until AS (SELECT * FROM valid WHERE ts IS NULL OR ts <= TIMESTAMPTZ '2006-07-01 00:00:00+00'),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY title ORDER BY ts DESC NULLS LAST, rev_id DESC NULLS LAST, links DESC) AS n
+  FROM until)
+SELECT title, rev_id, ts, links FROM ranked WHERE n = 1"""

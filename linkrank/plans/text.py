@@ -104,3 +104,17 @@ def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heavy-hitter words (about half a percent of all tokens or more) with approximate counts."""
     return heavy_hitters(W.token_rows(corpus_lines(spark, data_dir), "whitespace"))
+
+
+# Reference SQL (DuckDB) over a view named corpus_lines.
+WORD_COUNT_WHITESPACE_SQL = r"""
+SELECT word, count(*) AS count FROM (
+  SELECT unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS word FROM corpus_lines)
+GROUP BY word"""
+
+WORD_COUNT_SPACE_SQL = r"""
+SELECT word, count(*) AS count FROM (
+  SELECT unnest(CASE WHEN line <> '' AND rtrim(line, ' ') = '' THEN []::VARCHAR[]
+                     ELSE string_split(rtrim(line, ' '), ' ') END) AS word
+  FROM corpus_lines)
+GROUP BY word"""
