@@ -72,3 +72,18 @@ FEED_DEDUPE_SQL = """
 SELECT event_id, page_id, rev_id, title, rev_ts, ingested_at, editor, minor, links, comment FROM (
   SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY ingested_at) AS n FROM revision_feed)
 WHERE n = 1"""
+
+_DEDUPED_CTE = f"deduped AS ({FEED_DEDUPE_SQL})"
+
+FEED_VALIDATION_SQL = f"""WITH {_DEDUPED_CTE}
+SELECT event_id, CASE WHEN title IS NULL OR title = '' THEN 'no_title' ELSE 'no_links' END AS reason
+FROM deduped WHERE title IS NULL OR title = '' OR links IS NULL"""
+
+LATE_FEED_EVENTS_SQL = f"""WITH {_DEDUPED_CTE},
+d AS (SELECT *, (epoch_us(ingested_at) - epoch_us(rev_ts)) / 1e6 AS delay_seconds FROM deduped WHERE rev_ts IS NOT NULL)
+SELECT event_id, title, rev_ts, ingested_at, delay_seconds, CASE WHEN delay_seconds > 3600 THEN 'late' ELSE 'early' END AS kind
+FROM d WHERE delay_seconds > 3600 OR delay_seconds < 0"""
+
+FORMAT_TIMESTAMPS_SQL = """
+SELECT DISTINCT rev_ts, epoch_us(rev_ts) // 1000 AS epoch_ms, strftime(timezone('UTC', rev_ts), '%Y-%m-%dT%H:%M:%SZ') AS iso
+FROM revision_feed WHERE rev_ts IS NOT NULL"""

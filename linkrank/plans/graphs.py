@@ -101,3 +101,18 @@ SELECT src, dst FROM edges"""
 
 GRAPH_VERTICES_AT_CUTOFF_SQL = f"""WITH {DEFAULT_GRAPH_CTE}
 SELECT title, has_revision FROM vertices"""
+
+ADJACENCY_AT_CUTOFF_SQL = f"""WITH {DEFAULT_GRAPH_CTE}
+SELECT title, list_sort(list_distinct(list_filter(links, lambda x: x <> title))) AS links FROM latest"""
+
+OUT_DEGREE_AT_CUTOFF_SQL = f"""WITH {DEFAULT_GRAPH_CTE}
+SELECT title, CAST(len(list_distinct(list_filter(links, lambda x: x <> title))) AS BIGINT) AS out_degree FROM latest"""
+
+IN_DEGREE_AT_CUTOFF_SQL = f"""WITH {DEFAULT_GRAPH_CTE}
+SELECT v.title, count(e.src) AS in_degree FROM vertices v LEFT JOIN edges e ON e.dst = v.title GROUP BY v.title"""
+
+SELF_LINK_COUNTS_SQL = f"""WITH {DEFAULT_GRAPH_CTE}
+SELECT title, CAST(len(list_filter(links, lambda x: x = title)) AS BIGINT) AS self_links FROM latest"""
+
+LINK_ONLY_PAGES_SQL = f"""WITH {DEFAULT_GRAPH_CTE}
+SELECT dst AS title, count(DISTINCT src) AS in_links FROM edges WHERE dst NOT IN (SELECT title FROM latest) GROUP BY dst"""

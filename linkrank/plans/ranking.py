@@ -339,3 +339,24 @@ w AS (SELECT src, dst, 1.0::DOUBLE / count(*) OVER (PARTITION BY src) AS share_o
 r0 AS (SELECT title, 1.0::DOUBLE AS rank FROM vertices),
 {_rounds_sql(10)}
 SELECT title, rank FROM r10"""
+
+_DEFAULT_ROUNDS_CTE = f"""{DEFAULT_GRAPH_CTE},
+w AS (SELECT src, dst, 1.0::DOUBLE / count(*) OVER (PARTITION BY src) AS share_of_src FROM edges),
+r0 AS (SELECT title, 1.0::DOUBLE AS rank FROM vertices),
+{_rounds_sql(10)}"""
+
+INITIAL_RANKS_SQL = f"WITH {_DEFAULT_ROUNDS_CTE}\nSELECT title, rank FROM r0"
+
+RANK_CONTRIBUTIONS_SQL = f"WITH {_DEFAULT_ROUNDS_CTE}\nSELECT src, dst, share_of_src AS share FROM w"
+
+PAGERANK_ONE_ROUND_SQL = f"WITH {_DEFAULT_ROUNDS_CTE}\nSELECT title, rank FROM r1"
+
+RANK_ORDER_SQL = f"""WITH {_DEFAULT_ROUNDS_CTE}
+SELECT row_number() OVER (ORDER BY rank DESC, title) AS position, title, rank FROM r10"""
+
+RANKS_EXISTING_ONLY_SQL = f"""WITH {_DEFAULT_ROUNDS_CTE}
+SELECT title, rank FROM r10 WHERE title IN (SELECT title FROM latest)"""
+
+TOP_RANKED_PAGES_SQL = f"""WITH {_DEFAULT_ROUNDS_CTE}
+SELECT * FROM (SELECT CAST(row_number() OVER (ORDER BY rank DESC, title) AS INTEGER) AS position, title, rank FROM r10)
+WHERE position <= 100"""

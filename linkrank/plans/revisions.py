@@ -141,3 +141,54 @@ ranked AS (
   SELECT *, row_number() OVER (PARTITION BY title ORDER BY ts DESC NULLS LAST, rev_id DESC NULLS LAST, links DESC) AS n
   FROM until)
 SELECT title, rev_id, ts, links FROM ranked WHERE n = 1"""
+
+_CUTOFF_SQL = "TIMESTAMPTZ '2006-07-01 00:00:00+00'"
+
+QUARANTINE_INVALID_RECORDS_SQL = f"""WITH {PARSED_REVISIONS_CTE},
+reasons AS (
+  SELECT record,
+         CASE WHEN regexp_full_match(record, '\\n*') THEN 'empty'
+              WHEN NOT has_header THEN 'no_header'
+              WHEN title IS NULL THEN 'no_title'
+              WHEN links IS NULL THEN 'no_links'
+              WHEN ts IS NULL THEN 'bad_time' END AS reason
+  FROM parsed)
+SELECT record, reason FROM reasons WHERE reason IS NOT NULL"""
+
+REVISIONS_UNTIL_CUTOFF_SQL = f"""WITH {PARSED_REVISIONS_CTE}
+SELECT title, rev_id, ts, links FROM valid WHERE ts IS NULL OR ts <= {_CUTOFF_SQL}"""
+
+LATEST_REVISION_MERGED_SQL = f"""WITH {PARSED_REVISIONS_CTE},
+timed AS (SELECT * FROM valid WHERE ts IS NOT NULL AND ts <= {_CUTOFF_SQL}),
+newest AS (SELECT title, max(ts) AS ts FROM timed GROUP BY title),
+tied AS (SELECT t.* FROM timed t JOIN newest n ON t.title = n.title AND t.ts = n.ts)
+SELECT title, ts, count(DISTINCT record) AS n_revisions, list_sort(list_distinct(flatten(list(links)))) AS links
+FROM tied GROUP BY title, ts"""
+
+LAST_EDIT_TIME_SQL = f"""WITH {PARSED_REVISIONS_CTE}
+SELECT title, max(ts) AS last_ts FROM valid GROUP BY title"""
+
+NEWEST_TIES_AT_CUTOFF_SQL = f"""WITH {PARSED_REVISIONS_CTE},
+timed AS (SELECT DISTINCT record, title, rev_id, ts FROM valid WHERE ts IS NOT NULL AND ts <= {_CUTOFF_SQL}),
+newest AS (SELECT title, max(ts) AS ts FROM timed GROUP BY title),
+tied AS (SELECT t.* FROM timed t JOIN newest n ON t.title = n.title AND t.ts = n.ts)
+SELECT title, ts, count(*) AS tied, list_sort(list(rev_id) FILTER (WHERE rev_id IS NOT NULL)) AS rev_ids
+FROM tied GROUP BY title, ts HAVING count(*) >= 2"""
+
+REPEATED_LOG_RECORDS_SQL = f"""WITH {PARSED_REVISIONS_CTE},
+copies AS (SELECT record, count(*) AS copies FROM revision_log GROUP BY record HAVING count(*) >= 2)
+SELECT c.record, p.title, p.rev_id, c.copies FROM copies c JOIN (SELECT DISTINCT record, title, rev_id FROM parsed) p USING (record)"""
+
+MONTHLY_EDIT_COUNTS_SQL = f"""WITH {PARSED_REVISIONS_CTE},
+timed AS (SELECT DISTINCT record, title, ts FROM valid WHERE ts IS NOT NULL)
+SELECT CAST(date_trunc('month', timezone('UTC', ts)) AS DATE) AS month, count(*) AS revisions, count(DISTINCT title) AS pages
+FROM timed GROUP BY 1"""
+
+REVISION_COUNTS_PER_PAGE_SQL = f"""WITH {PARSED_REVISIONS_CTE},
+d AS (SELECT DISTINCT record, title, ts FROM valid)
+SELECT title, count(*) AS revisions, min(ts) AS first_ts, max(ts) AS last_ts, count(*) FILTER (WHERE ts IS NULL) AS unknown_time
+FROM d GROUP BY title"""
+
+PARSE_TIMESTAMPS_SQL = f"""WITH {PARSED_REVISIONS_CTE}
+SELECT ts_text, any_value(ts) AS ts, epoch_ms(any_value(ts)) AS epoch_ms, count(*) AS records
+FROM parsed WHERE ts_text IS NOT NULL GROUP BY ts_text"""

@@ -118,3 +118,20 @@ SELECT word, count(*) AS count FROM (
                      ELSE string_split(rtrim(line, ' '), ' ') END) AS word
   FROM corpus_lines)
 GROUP BY word"""
+
+TOP_WORDS_SQL = f"""
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY count DESC, word) AS INTEGER) AS position, word, count
+  FROM ({WORD_COUNT_WHITESPACE_SQL}))
+WHERE position <= 100"""
+
+CORPUS_TOKEN_TOTALS_SQL = f"""
+SELECT (SELECT count(*) FROM corpus_lines) AS lines,
+       (SELECT sum(count) FROM ({WORD_COUNT_WHITESPACE_SQL}))::BIGINT AS whitespace_tokens,
+       (SELECT count(*) FROM ({WORD_COUNT_WHITESPACE_SQL})) AS whitespace_words,
+       (SELECT sum(count) FROM ({WORD_COUNT_SPACE_SQL}))::BIGINT AS space_tokens,
+       (SELECT count(*) FROM ({WORD_COUNT_SPACE_SQL})) AS space_words"""
+
+TOKENIZE_WHITESPACE_SQL = r"""
+SELECT source, line_no, CAST(unnest(range(1, len(t) + 1)) AS INTEGER) AS token_no, unnest(t) AS token
+FROM (SELECT source, line_no, regexp_extract_all(line, '[^ \t\n\r\f]+') AS t FROM corpus_lines)"""

@@ -18,6 +18,32 @@ CASES = [
     (text.word_count_whitespace, text.WORD_COUNT_WHITESPACE_SQL),
     (text.word_count_space, text.WORD_COUNT_SPACE_SQL),
     (feed.feed_dedupe, feed.FEED_DEDUPE_SQL),
+    (revisions.quarantine_invalid_records, revisions.QUARANTINE_INVALID_RECORDS_SQL),
+    (revisions.revisions_until_cutoff, revisions.REVISIONS_UNTIL_CUTOFF_SQL),
+    (revisions.latest_revision_merged, revisions.LATEST_REVISION_MERGED_SQL),
+    (revisions.last_edit_time, revisions.LAST_EDIT_TIME_SQL),
+    (revisions.newest_ties_at_cutoff, revisions.NEWEST_TIES_AT_CUTOFF_SQL),
+    (revisions.repeated_log_records, revisions.REPEATED_LOG_RECORDS_SQL),
+    (revisions.monthly_edit_counts, revisions.MONTHLY_EDIT_COUNTS_SQL),
+    (revisions.revision_counts_per_page, revisions.REVISION_COUNTS_PER_PAGE_SQL),
+    (revisions.parse_timestamps, revisions.PARSE_TIMESTAMPS_SQL),
+    (graphs.adjacency_at_cutoff, graphs.ADJACENCY_AT_CUTOFF_SQL),
+    (graphs.out_degree_at_cutoff, graphs.OUT_DEGREE_AT_CUTOFF_SQL),
+    (graphs.in_degree_at_cutoff, graphs.IN_DEGREE_AT_CUTOFF_SQL),
+    (graphs.self_link_counts, graphs.SELF_LINK_COUNTS_SQL),
+    (graphs.link_only_pages, graphs.LINK_ONLY_PAGES_SQL),
+    (ranking.initial_ranks, ranking.INITIAL_RANKS_SQL),
+    (ranking.rank_contributions, ranking.RANK_CONTRIBUTIONS_SQL),
+    (ranking.pagerank_one_round, ranking.PAGERANK_ONE_ROUND_SQL),
+    (ranking.rank_order, ranking.RANK_ORDER_SQL),
+    (ranking.ranks_existing_only, ranking.RANKS_EXISTING_ONLY_SQL),
+    (ranking.top_ranked_pages, ranking.TOP_RANKED_PAGES_SQL),
+    (feed.feed_validation, feed.FEED_VALIDATION_SQL),
+    (feed.late_feed_events, feed.LATE_FEED_EVENTS_SQL),
+    (feed.format_timestamps, feed.FORMAT_TIMESTAMPS_SQL),
+    (text.top_words, text.TOP_WORDS_SQL),
+    (text.corpus_token_totals, text.CORPUS_TOKEN_TOTALS_SQL),
+    (text.tokenize_whitespace, text.TOKENIZE_WHITESPACE_SQL),
 ]
 
 
