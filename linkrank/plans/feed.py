@@ -10,6 +10,8 @@ from linkrank.operators import feed as FD
 from linkrank.operators import revisions as R
 from linkrank.operators.pagerank import pagerank
 from linkrank.plans.common import DEFAULT_ROUNDS, default_graph, valid_log
+from linkrank.plans.ranking import rounds_sql
+from linkrank.plans.revisions import PARSED_REVISIONS_CTE
 from linkrank.session import fresh_path
 from linkrank.sources.snapshot_store import SnapshotStore
 from linkrank.sources.tables import revision_feed
@@ -87,3 +89,25 @@ FROM d WHERE delay_seconds > 3600 OR delay_seconds < 0"""
 FORMAT_TIMESTAMPS_SQL = """
 SELECT DISTINCT rev_ts, epoch_us(rev_ts) // 1000 AS epoch_ms, strftime(timezone('UTC', rev_ts), '%Y-%m-%dT%H:%M:%SZ') AS iso
 FROM revision_feed WHERE rev_ts IS NOT NULL"""
+
+SNAPSHOT_MERGE_FROM_FEED_SQL = f"""WITH {PARSED_REVISIONS_CTE}, {_DEDUPED_CTE},
+candidates AS (
+  SELECT title, rev_id, ts, links, 'log' AS origin FROM valid
+  UNION ALL
+  SELECT title, rev_id, rev_ts AS ts, list_filter(links, lambda x: x <> '') AS links, 'feed' AS origin
+  FROM deduped WHERE title IS NOT NULL AND title <> '' AND links IS NOT NULL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY title
+                               ORDER BY ts DESC NULLS LAST, rev_id DESC NULLS LAST, links DESC, origin DESC) AS n
+  FROM candidates)
+SELECT title, rev_id, ts, links, origin FROM ranked WHERE n = 1"""
+
+# Default-profile ranks of the log snapshot with the feed upserted.
+RANK_CURRENT_GRAPH_SQL = f"""WITH current AS ({SNAPSHOT_MERGE_FROM_FEED_SQL}),
+edges AS (
+  SELECT DISTINCT src, dst FROM (SELECT title AS src, unnest(links) AS dst FROM current) WHERE dst <> src),
+vertices AS (SELECT title FROM current UNION SELECT dst FROM edges),
+w AS (SELECT src, dst, 1.0::DOUBLE / count(*) OVER (PARTITION BY src) AS share_of_src FROM edges),
+r0 AS (SELECT title, 1.0::DOUBLE AS rank FROM vertices),
+{rounds_sql(10)}
+SELECT title, rank FROM r10"""

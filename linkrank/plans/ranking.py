@@ -307,7 +307,7 @@ def resume_from_saved_rounds(spark: SparkSession, state_path: str, total_rounds:
     return ranks.select("title", "rank")
 
 
-def _rounds_sql(rounds: int) -> str:
+def rounds_sql(rounds: int) -> str:
     """CTEs r1..rN of synchronous rounds over views ``vertices(title)`` and ``w(src, dst, share_of_src)``."""
     steps = []
     for r in range(1, rounds + 1):
@@ -325,7 +325,7 @@ def _rounds_sql(rounds: int) -> str:
 RANK_LOG_ALL_SQL = f"""WITH {DEFAULT_GRAPH_CTE},
 w AS (SELECT src, dst, 1.0::DOUBLE / count(*) OVER (PARTITION BY src) AS share_of_src FROM edges),
 r0 AS (SELECT title, 1.0::DOUBLE AS rank FROM vertices),
-{_rounds_sql(10)}
+{rounds_sql(10)}
 SELECT title, rank, CAST(row_number() OVER (ORDER BY rank DESC, title) AS INTEGER) AS position FROM r10"""
 
 # Reference SQL (DuckDB): second-profile ranks after ten rounds.
@@ -337,13 +337,13 @@ vertices AS (SELECT DISTINCT title FROM tied),
 edges AS (SELECT DISTINCT title AS src, unnest(links) AS dst FROM tied),
 w AS (SELECT src, dst, 1.0::DOUBLE / count(*) OVER (PARTITION BY src) AS share_of_src FROM edges WHERE dst <> src),
 r0 AS (SELECT title, 1.0::DOUBLE AS rank FROM vertices),
-{_rounds_sql(10)}
+{rounds_sql(10)}
 SELECT title, rank FROM r10"""
 
 _DEFAULT_ROUNDS_CTE = f"""{DEFAULT_GRAPH_CTE},
 w AS (SELECT src, dst, 1.0::DOUBLE / count(*) OVER (PARTITION BY src) AS share_of_src FROM edges),
 r0 AS (SELECT title, 1.0::DOUBLE AS rank FROM vertices),
-{_rounds_sql(10)}"""
+{rounds_sql(10)}"""
 
 INITIAL_RANKS_SQL = f"WITH {_DEFAULT_ROUNDS_CTE}\nSELECT title, rank FROM r0"
 

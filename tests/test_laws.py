@@ -213,3 +213,17 @@ def test_random_walk_tracks_exact_ranks(spark, sf001):
     top = sorted(walk, key=walk.get, reverse=True)[:10]
     for t in top:
         assert abs(est[t] - walk[t]) <= 0.15 * walk[t] + 0.05
+
+
+def test_graph_summary_agrees_with_parts(spark, sf001):
+    row = graphs.graph_summary_at_cutoff(spark, sf001).collect()[0]
+    from linkrank.plans import revisions
+
+    assert row["revisions"] == revisions.revisions_until_cutoff(spark, sf001).count()
+    assert row["pages"] == revisions.latest_revision_at_cutoff(spark, sf001).count()
+    assert row["tied_pages"] == revisions.newest_ties_at_cutoff(spark, sf001).count()
+    assert row["vertices"] == graphs.graph_vertices_at_cutoff(spark, sf001).count()
+    assert row["edges"] == graphs.link_edges_at_cutoff(spark, sf001).count()
+    assert row["link_only"] == graphs.link_only_pages(spark, sf001).count()
+    assert row["no_out_links"] == graphs.out_degree_at_cutoff(spark, sf001).where("out_degree = 0").count()
+    assert row["self_links"] == graphs.self_link_counts(spark, sf001).agg(F.sum("self_links")).collect()[0][0]

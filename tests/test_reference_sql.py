@@ -44,6 +44,8 @@ CASES = [
     (text.top_words, text.TOP_WORDS_SQL),
     (text.corpus_token_totals, text.CORPUS_TOKEN_TOTALS_SQL),
     (text.tokenize_whitespace, text.TOKENIZE_WHITESPACE_SQL),
+    (feed.snapshot_merge_from_feed, feed.SNAPSHOT_MERGE_FROM_FEED_SQL),
+    (feed.rank_current_graph, feed.RANK_CURRENT_GRAPH_SQL),
 ]
 
 
