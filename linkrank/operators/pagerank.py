@@ -18,6 +18,10 @@ Execution plan per round, designed to keep the large edge table in place:
 * the sums are left-joined onto the vertices, which keeps pages nobody links to
   (they get exactly ``1 - d``).
 
+Both joins are hinted as merge joins: their inputs are already co-partitioned,
+so they need no exchange, and the ranks (which grow with the graph) are never
+broadcast. A chain of rounds then costs exactly one shuffle per round.
+
 Lineage is cut with reliable checkpoints every few rounds (or by a caller's
 written table), so the plan stays small for any number of rounds and a lost
 executor never forces recomputation from round one.
@@ -87,7 +91,7 @@ class RankGraph:
 
     def contributions(self, ranks: DataFrame) -> DataFrame:
         """Per-edge shares ``rank(src) * weight``."""
-        src_ranks = ranks.select(*self.keys, F.col("title").alias("src"), "rank")
+        src_ranks = ranks.select(*self.keys, F.col("title").alias("src"), "rank").hint("shuffle_merge")
         return self.edges.join(src_ranks, [*self.keys, "src"]).select(
             *self.keys, "src", "dst", (F.col("rank") * F.col("weight")).alias("share")
         )
@@ -99,6 +103,7 @@ class RankGraph:
             .groupBy(*self.keys, "dst")
             .agg(F.sum("share").alias("total"))
             .withColumnRenamed("dst", "title")
+            .hint("shuffle_merge")
         )
         return self.vertices.join(sums, [*self.keys, "title"], "left").select(
             *self.keys,

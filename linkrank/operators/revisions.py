@@ -98,10 +98,19 @@ def parse_revisions(
     return parsed.select(*cols)
 
 
-def valid_revisions(parsed: DataFrame, keep_record: bool = False) -> DataFrame:
-    """Usable revisions: title and links present. An unreadable time stays as NULL (oldest)."""
+def valid_revisions(parsed: DataFrame, keep_record: bool = False, unreadable_time: str = "oldest") -> DataFrame:
+    """Usable revisions: title and links present.
+
+    ``unreadable_time="oldest"`` keeps a revision whose time could not be read,
+    with ts NULL, which orders before every known time; ``"drop"`` removes it.
+    """
+    if unreadable_time not in ("oldest", "drop"):
+        raise ValueError(f"unreadable_time must be 'oldest' or 'drop', got {unreadable_time!r}")
     cols = REVISION_COLUMNS + (["record"] if keep_record else [])
-    return parsed.where(F.col("title").isNotNull() & F.col("links").isNotNull()).select(*cols)
+    usable = F.col("title").isNotNull() & F.col("links").isNotNull()
+    if unreadable_time == "drop":
+        usable = usable & F.col("ts").isNotNull()
+    return parsed.where(usable).select(*cols)
 
 
 def rejection_reason(record: Column) -> Column:

@@ -42,8 +42,14 @@ def valid_log(spark: SparkSession, data_dir: str, keep_record: bool = False) ->
 
 def snapshot_at(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Default-profile snapshot ``title, rev_id, ts, links``, materialised once per job."""
+    return snapshot_of(revision_log(spark, data_dir), cutoff)
+
+
+def snapshot_of(records: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """Default-profile snapshot of raw ``record`` rows at ``cutoff``, materialised once."""
     at = cutoff_literal(cutoff)
-    return reliable_checkpoint(R.latest_revision(valid_log(spark, data_dir), at))
+    valid = R.valid_revisions(R.parse_revisions(records))
+    return reliable_checkpoint(R.latest_revision(valid, at))
 
 
 def default_graph(snapshot: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -53,21 +59,19 @@ def default_graph(snapshot: DataFrame) -> tuple[DataFrame, DataFrame]:
     return vertices, edges
 
 
-def existing_graph(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> tuple[DataFrame, DataFrame]:
+def existing_graph_of(records: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> tuple[DataFrame, DataFrame]:
     """Second-profile ``(vertices(title), weighted edges)`` with tied newest revisions merged."""
     at = cutoff_literal(cutoff)
-    merged = reliable_checkpoint(R.latest_revision_merged(valid_log(spark, data_dir, keep_record=True), at))
-    vertices = merged.select("title")
-    edges = G.weighted_edges(merged)
-    return vertices, edges
+    valid = R.valid_revisions(R.parse_revisions(records, keep_record=True), keep_record=True, unreadable_time="drop")
+    merged = reliable_checkpoint(R.latest_revision_merged(valid, at))
+    return merged.select("title"), G.weighted_edges(merged)
 
 
-def multigraph(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> tuple[DataFrame, DataFrame]:
+def multigraph_of(records: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> tuple[DataFrame, DataFrame]:
     """Second-profile graph keeping every link occurrence: ``weight = occurrences / total occurrences``."""
     at = cutoff_literal(cutoff)
-    revs = reliable_checkpoint(
-        valid_log(spark, data_dir, keep_record=True).where(F.col("ts").isNotNull() & (F.col("ts") <= at))
-    )
+    valid = R.valid_revisions(R.parse_revisions(records, keep_record=True), keep_record=True, unreadable_time="drop")
+    revs = reliable_checkpoint(valid.where(F.col("ts") <= at))
     vertices = revs.select("title").distinct()
     occurrences = R.merged_link_occurrences(revs, at)
     totals = occurrences.groupBy("title").agg(F.sum("occurrences").alias("_total"))
@@ -75,3 +79,26 @@ def multigraph(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF)
         F.col("title").alias("src"), "dst", (F.col("occurrences") / F.col("_total")).alias("weight")
     )
     return vertices, edges
+
+
+PROFILES = ("all", "existing", "multigraph")
+
+
+def graph_of(records: DataFrame, cutoff: str = DEFAULT_CUTOFF, profile: str = "all") -> tuple[DataFrame, DataFrame]:
+    """``(vertices, weighted edges)`` of raw records at ``cutoff`` under a graph profile."""
+    if profile == "all":
+        vertices, edges = default_graph(snapshot_of(records, cutoff))
+        return vertices.select("title"), edges
+    if profile == "existing":
+        return existing_graph_of(records, cutoff)
+    if profile == "multigraph":
+        return multigraph_of(records, cutoff)
+    raise ValueError(f"unknown graph profile {profile!r}; expected one of {PROFILES}")
+
+
+def existing_graph(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> tuple[DataFrame, DataFrame]:
+    return existing_graph_of(revision_log(spark, data_dir), cutoff)
+
+
+def multigraph(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> tuple[DataFrame, DataFrame]:
+    return multigraph_of(revision_log(spark, data_dir), cutoff)

@@ -15,6 +15,7 @@ from linkrank.plans.common import (
     cutoff_literal,
     default_graph,
     existing_graph,
+    graph_of,
     multigraph,
     snapshot_at,
 )
@@ -38,6 +39,19 @@ def default_ranks(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTO
     return PR.pagerank(vertices, edges, rounds)
 
 
+def rank_records(
+    records: DataFrame, cutoff: str = DEFAULT_CUTOFF, rounds: int = DEFAULT_ROUNDS, profile: str = "all"
+) -> DataFrame:
+    """Ranks ``title, rank`` of raw revision records (``record`` column) at a cutoff under a profile.
+
+    Works on any records DataFrame, for example a text dump read with
+    :func:`linkrank.sources.text.read_records`.
+    """
+    PR.check_rounds(rounds)
+    vertices, edges = graph_of(records, cutoff, profile)
+    return PR.pagerank(vertices, edges, rounds)
+
+
 def existing_ranks(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF, rounds: int = DEFAULT_ROUNDS) -> DataFrame:
     """Second-profile ranks ``title, rank``."""
     PR.check_rounds(rounds)

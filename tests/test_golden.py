@@ -147,3 +147,29 @@ def test_parse_fields(spark, tmp_path):
     assert row["page_id"] == 9 and row["rev_id"] is None and row["title"] == "T_(a)"
     assert row["ts_text"] == "2008-03-01T13:00:00+01:00"
     assert row["links"] == ["c"]
+
+
+@pytest.mark.parametrize(
+    "profile,expected",
+    [
+        ("all", {"A": 0.2775, "B": 0.575, "C,_D": 0.63875, "Red": 0.575, "BadTime": 0.15}),
+        ("existing", {"A": 0.394375, "B": 0.394375, "C,_D": 0.394375}),
+        ("multigraph", {"A": 0.56171875, "B": 0.4846875, "C,_D": 0.394375}),
+    ],
+)
+def test_ranks_from_a_text_dump(spark, tmp_path, profile, expected):
+    from linkrank.sources.text import read_records
+
+    dump = tmp_path / "dump.txt"
+    dump.write_text("\n\n".join(EDGE_CASES) + "\n\n")
+    records = read_records(spark, str(dump))
+    close(ranks(ranking.rank_records(records, CUTOFF, 2, profile)), expected)
+
+
+def test_unknown_profile_rejected(spark, tmp_path):
+    from linkrank.sources.text import read_records
+
+    dump = tmp_path / "dump.txt"
+    dump.write_text("\n\n".join(FOUR_PAGES))
+    with pytest.raises(ValueError):
+        ranking.rank_records(read_records(spark, str(dump)), CUTOFF, 1, "weighted")
