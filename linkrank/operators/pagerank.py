@@ -54,10 +54,35 @@ def check_rounds(rounds: int) -> int:
     return rounds
 
 
-def _partitions(df: DataFrame, partitions: int | None) -> int:
+# Rough bytes per cached edge row (two titles, a weight and row overhead), used to size partitions.
+EDGE_ROW_BYTES = 120
+
+
+_UNITS = {"": 1, "b": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
+
+
+def byte_size(text: str) -> int:
+    """Bytes in a Spark size setting such as ``64m``, ``64MB``, ``1g`` or ``67108864``."""
+    value = text.strip().lower().removesuffix("ib").removesuffix("b")
+    digits = value.rstrip("kmgt")
+    return int(digits) * _UNITS[value[len(digits):]]
+
+
+def _partitions(edges: DataFrame, partitions: int | None) -> int:
+    """Partition count for the cached graph.
+
+    Enough partitions for each to hold about one advisory partition
+    (``spark.sql.adaptive.advisoryPartitionSizeInBytes``) of edges, at least the
+    cluster's default parallelism and at most ``spark.sql.shuffle.partitions``.
+    """
     if partitions:
         return partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = edges.sparkSession
+    ceiling = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    floor = min(spark.sparkContext.defaultParallelism, ceiling)
+    target_bytes = byte_size(spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m"))
+    needed = -(-edges.count() * EDGE_ROW_BYTES // target_bytes)
+    return max(floor, min(ceiling, needed))
 
 
 class RankGraph:
@@ -71,7 +96,7 @@ class RankGraph:
         partitions: int | None = None,
     ):
         self.keys = list(keys)
-        n = _partitions(vertices, partitions)
+        n = _partitions(edges, partitions)
         self.partitions = n
         self.vertices = (
             vertices.select(*self.keys, "title").repartition(n, *self.keys, "title").persist(StorageLevel.MEMORY_AND_DISK)
@@ -188,7 +213,8 @@ def ranks_until_converged(
     """Repeat rounds until the largest absolute change of any vertex is below ``tolerance``.
 
     Returns the final ranks and the number of rounds performed. Each round's
-    ranks are checkpointed, and the change is measured by a co-partitioned join
+    ranks are checkpointed, so every round starts from materialised ranks with
+    no lineage behind them, and the change is measured by a co-partitioned join
     of consecutive rounds. ``max_rounds`` only guards against a non-contracting
     damping factor; it raises rather than returning unconverged ranks.
     """
