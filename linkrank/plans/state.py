@@ -65,3 +65,17 @@ def random_walk_pagerank(
     snap = snapshot_at(spark, data_dir, cutoff)
     vertices, _ = default_graph(snap)
     return random_walk_ranks(vertices, G.adjacency(snap), walkers=walkers, seed=seed)
+
+
+# Reference SQL (DuckDB) over a view named rank_state_lines.
+READ_RANK_STATE_SQL = r"""
+WITH p AS (SELECT DISTINCT line, string_split(line, chr(9)) AS parts FROM rank_state_lines),
+q AS (SELECT line, parts[1] AS title, parts[2] AS rank_text, parts[3] AS links_text, len(parts) AS n FROM p),
+r AS (SELECT *, CASE WHEN regexp_full_match(rank_text, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
+                     THEN TRY_CAST(rank_text AS DOUBLE) END AS rank FROM q),
+ok AS (SELECT * FROM r WHERE n >= 2 AND title <> '' AND rank IS NOT NULL AND isfinite(rank)),
+single AS (SELECT title FROM ok GROUP BY title HAVING count(*) = 1)
+SELECT title, rank, coalesce(list_filter(string_split(links_text, ','), lambda x: x <> ''), []::VARCHAR[]) AS links
+FROM ok JOIN single USING (title)"""
+
+RANK_TABLE_FROM_STATE_SQL = f"SELECT title, rank FROM ({READ_RANK_STATE_SQL})"

@@ -135,3 +135,16 @@ SELECT (SELECT count(*) FROM corpus_lines) AS lines,
 TOKENIZE_WHITESPACE_SQL = r"""
 SELECT source, line_no, CAST(unnest(range(1, len(t) + 1)) AS INTEGER) AS token_no, unnest(t) AS token
 FROM (SELECT source, line_no, regexp_extract_all(line, '[^ \t\n\r\f]+') AS t FROM corpus_lines)"""
+
+_SPACE_TOKENS_SQL = r"""CASE WHEN line <> '' AND rtrim(line, ' ') = '' THEN []::VARCHAR[]
+            ELSE string_split(rtrim(line, ' '), ' ') END"""
+
+TOKENIZE_SPACE_SQL = f"""
+SELECT source, line_no, CAST(unnest(range(1, len(t) + 1)) AS INTEGER) AS token_no, unnest(t) AS token
+FROM (SELECT source, line_no, {_SPACE_TOKENS_SQL} AS t FROM corpus_lines)"""
+
+TOKENIZER_DISAGREEMENTS_SQL = f"""
+SELECT DISTINCT ON (source, line_no) source, line_no, s AS space_tokens, w AS whitespace_tokens
+FROM (SELECT source, line_no, {_SPACE_TOKENS_SQL} AS s,
+             regexp_extract_all(line, '[^ \\t\\n\\r\\f]+') AS w FROM corpus_lines)
+WHERE s <> w"""

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import types as T
 
 from conftest import assert_same_rows, comparable
-from linkrank.plans import feed, graphs, ranking, revisions, text
+from linkrank.plans import feed, graphs, ranking, revisions, state, text
 
 CASES = [
     (revisions.parse_revisions, revisions.PARSE_REVISIONS_SQL),
@@ -46,13 +46,17 @@ CASES = [
     (text.tokenize_whitespace, text.TOKENIZE_WHITESPACE_SQL),
     (feed.snapshot_merge_from_feed, feed.SNAPSHOT_MERGE_FROM_FEED_SQL),
     (feed.rank_current_graph, feed.RANK_CURRENT_GRAPH_SQL),
+    (state.read_rank_state, state.READ_RANK_STATE_SQL),
+    (state.rank_table_from_state, state.RANK_TABLE_FROM_STATE_SQL),
+    (text.tokenize_space, text.TOKENIZE_SPACE_SQL),
+    (text.tokenizer_disagreements, text.TOKENIZER_DISAGREEMENTS_SQL),
 ]
 
 
 @pytest.fixture(scope="module")
 def duck(sf001):
     con = duckdb.connect()
-    for name in ["revision_log", "revision_feed", "corpus_lines"]:
+    for name in ["revision_log", "revision_feed", "corpus_lines", "rank_state_lines"]:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM '{sf001}/{name}.parquet'")
     return con
 
