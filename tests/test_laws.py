@@ -7,7 +7,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, comparable
+from rowcompare import assert_same_rows, comparable
 from linkrank.operators.ordering import previous_values, with_positions
 from linkrank.plans import feed, graphs, history, ranking, state, text
 from linkrank.plans.common import valid_log

@@ -4,7 +4,7 @@ import duckdb
 import pytest
 from pyspark.sql import types as T
 
-from conftest import assert_same_rows, comparable
+from rowcompare import assert_same_rows, comparable
 from linkrank.plans import feed, graphs, ranking, revisions, state, text
 
 CASES = [
