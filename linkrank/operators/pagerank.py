@@ -242,7 +242,7 @@ def ranks_until_converged(
 def rank_mass_by_round(vertices: DataFrame, edges: DataFrame, rounds: int, damping: float = DAMPING) -> DataFrame:
     """Per round: total rank, and rank lost through vertices without out-edges in that round."""
     graph = RankGraph(vertices, edges)
-    dangling = graph.dangling().persist(StorageLevel.MEMORY_AND_DISK)
+    dangling = reliable_checkpoint(graph.dangling())
     rows = []
     previous = None
     for r, ranks in iterate_ranks(graph, rounds, damping, checkpoint_every=1):

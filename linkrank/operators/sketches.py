@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkrank.operators.pagerank import reliable_checkpoint
 from linkrank.session import ship_by_value
 
 ship_by_value(__name__)
@@ -48,9 +49,9 @@ def _summarise(batches: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFrame
 def misra_gries(words: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
     """Merged Misra-Gries summary of a ``word`` column: ``(summary(word, count), total(T))``."""
     parts = words.select("word").mapInPandas(lambda it: _summarise(it, k), SUMMARY_SCHEMA)
-    parts = parts.persist()
+    parts = reliable_checkpoint(parts)
     total = parts.where(F.col("word").isNull()).agg(F.sum("total").alias("total"))
-    summed = parts.where(F.col("word").isNotNull()).groupBy("word").agg(F.sum("count").alias("count")).persist()
+    summed = reliable_checkpoint(parts.where(F.col("word").isNotNull()).groupBy("word").agg(F.sum("count").alias("count")))
     kth = summed.orderBy(F.col("count").desc()).limit(k + 1).agg(F.count(F.lit(1)).alias("n"), F.min("count").alias("m"))
     row = kth.collect()[0]
     threshold = row["m"] if row["n"] > k else 0

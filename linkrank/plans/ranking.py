@@ -104,10 +104,12 @@ def write_rank_pairs(
 ) -> DataFrame:
     """``(title,rank)`` text lines in falling rank order; fails if the output folder exists."""
     placed = with_positions(default_ranks(spark, data_dir, cutoff, rounds), rank_order_columns())
-    lines = placed.select(
-        F.col("position").cast("int").alias("position"),
-        pair_line(F.col("title"), shortest_decimal(F.col("rank"))).alias("line"),
-    ).persist()
+    lines = PR.reliable_checkpoint(
+        placed.select(
+            F.col("position").cast("int").alias("position"),
+            pair_line(F.col("title"), shortest_decimal(F.col("rank"))).alias("line"),
+        )
+    )
     write_lines(lines, out_path or fresh_path(spark, "rank-pairs"))
     return lines
 
@@ -177,7 +179,9 @@ def write_rank_tsv(
 ) -> DataFrame:
     """``title TAB rank`` lines of second-profile ranks with positions in binary title order."""
     placed = with_positions(existing_ranks(spark, data_dir, cutoff, rounds), [F.col("title").asc()])
-    lines = placed.select("position", tsv_line(F.col("title"), shortest_decimal(F.col("rank"))).alias("line")).persist()
+    lines = PR.reliable_checkpoint(
+        placed.select("position", tsv_line(F.col("title"), shortest_decimal(F.col("rank"))).alias("line"))
+    )
     write_lines(lines, out_path or fresh_path(spark, "rank-tsv"))
     return lines
 

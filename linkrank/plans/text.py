@@ -9,6 +9,7 @@ from linkrank.functions.text import space_tokens, whitespace_tokens
 from linkrank.operators import graph as G
 from linkrank.operators import wordcount as W
 from linkrank.operators.ordering import with_positions_in_groups
+from linkrank.operators.pagerank import reliable_checkpoint
 from linkrank.operators.sketches import approx_distinct, heavy_hitters
 from linkrank.session import fresh_path
 from linkrank.sources.tables import corpus_lines
@@ -17,14 +18,14 @@ from linkrank.sources.text import pair_line, tsv_line, write_lines
 
 def word_count_whitespace(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Occurrences of each whitespace-separated token; writes ``word TAB count`` lines in binary word order."""
-    counts = W.word_counts(corpus_lines(spark, data_dir), "whitespace").persist()
+    counts = reliable_checkpoint(W.word_counts(corpus_lines(spark, data_dir), "whitespace"))
     write_lines(counts.orderBy("word"), out_path or fresh_path(spark, "word-count"), tsv_line(F.col("word"), F.col("count").cast("string")))
     return counts
 
 
 def word_count_space(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Occurrences of each single-space token (empty token included); writes ``(word,count)`` lines."""
-    counts = W.word_counts(corpus_lines(spark, data_dir), "space").persist()
+    counts = reliable_checkpoint(W.word_counts(corpus_lines(spark, data_dir), "space"))
     write_lines(counts, out_path or fresh_path(spark, "word-count-space"), pair_line(F.col("word"), F.col("count").cast("string")))
     return counts
 
@@ -32,7 +33,7 @@ def word_count_space(spark: SparkSession, data_dir: str, out_path: str | None =
 def word_count_sharded(spark: SparkSession, data_dir: str, shards: int = 4, out_path: str | None = None) -> DataFrame:
     """Whitespace counts in ``shards`` output files, one per shard, each sorted by word."""
     counts = W.word_counts(corpus_lines(spark, data_dir), "whitespace").withColumn("shard", W.shard_of(F.col("word"), shards))
-    placed = with_positions_in_groups(counts, "shard", [F.col("word").asc()], "rank_in_shard").persist()
+    placed = reliable_checkpoint(with_positions_in_groups(counts, "shard", [F.col("word").asc()], "rank_in_shard"))
     (
         placed.repartition(shards, "shard")
         .sortWithinPartitions("shard", "word")
@@ -70,9 +71,9 @@ def top_words(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
 
 def corpus_token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, tokens and distinct words under both tokenizers, as one row."""
-    lines = corpus_lines(spark, data_dir).persist()
-    ws = W.word_counts(lines, "whitespace")
-    sp = W.word_counts(lines, "space")
+    lines = corpus_lines(spark, data_dir)
+    ws = reliable_checkpoint(W.word_counts(lines, "whitespace"))
+    sp = reliable_checkpoint(W.word_counts(lines, "space"))
     return G.one_row(
         {
             "lines": G.count_of(lines),
