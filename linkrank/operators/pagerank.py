@@ -54,35 +54,15 @@ def check_rounds(rounds: int) -> int:
     return rounds
 
 
-# Rough bytes per cached edge row (two titles, a weight and row overhead), used to size partitions.
-EDGE_ROW_BYTES = 120
+def _partitions(spark) -> int:
+    """Partition count of the cached graph: ``spark.sql.shuffle.partitions``.
 
-
-_UNITS = {"": 1, "b": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
-
-
-def byte_size(text: str) -> int:
-    """Bytes in a Spark size setting such as ``64m``, ``64MB``, ``1g`` or ``67108864``."""
-    value = text.strip().lower().removesuffix("ib").removesuffix("b")
-    digits = value.rstrip("kmgt")
-    return int(digits) * _UNITS[value[len(digits):]]
-
-
-def _partitions(edges: DataFrame, partitions: int | None) -> int:
-    """Partition count for the cached graph.
-
-    Enough partitions for each to hold about one advisory partition
-    (``spark.sql.adaptive.advisoryPartitionSizeInBytes``) of edges, at least the
-    cluster's default parallelism and at most ``spark.sql.shuffle.partitions``.
+    The per-round aggregation by destination shuffles into that many
+    partitions; caching vertices and edges with the same count is what lets the
+    joins of every round run without moving the cached tables. Size the setting
+    to the edge table as for any shuffle.
     """
-    if partitions:
-        return partitions
-    spark = edges.sparkSession
-    ceiling = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    floor = min(spark.sparkContext.defaultParallelism, ceiling)
-    target_bytes = byte_size(spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m"))
-    needed = -(-edges.count() * EDGE_ROW_BYTES // target_bytes)
-    return max(floor, min(ceiling, needed))
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 class RankGraph:
@@ -93,10 +73,9 @@ class RankGraph:
         vertices: DataFrame,
         edges: DataFrame,
         keys: Sequence[str] = (),
-        partitions: int | None = None,
     ):
         self.keys = list(keys)
-        n = _partitions(edges, partitions)
+        n = _partitions(edges.sparkSession)
         self.partitions = n
         self.vertices = (
             vertices.select(*self.keys, "title").repartition(n, *self.keys, "title").persist(StorageLevel.MEMORY_AND_DISK)
@@ -106,6 +85,11 @@ class RankGraph:
             .repartition(n, *self.keys, "src")
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
+        # Materialise both caches now: the planner only knows a cached table's
+        # partitioning once it has been computed, and rounds planned before that
+        # would re-shuffle the graph instead of joining it in place.
+        self.vertices.count()
+        self.edges.count()
 
     def release(self) -> None:
         self.vertices.unpersist()
