@@ -227,3 +227,39 @@ def test_graph_summary_agrees_with_parts(spark, sf001):
     assert row["link_only"] == graphs.link_only_pages(spark, sf001).count()
     assert row["no_out_links"] == graphs.out_degree_at_cutoff(spark, sf001).where("out_degree = 0").count()
     assert row["self_links"] == graphs.self_link_counts(spark, sf001).agg(F.sum("self_links")).collect()[0][0]
+
+
+def test_rank_quantiles_are_placed_ranks(spark, sf001):
+    ranks = sorted(_ranks(ranking.default_ranks(spark, sf001)).values())
+    n = len(ranks)
+    for row in ranking.approx_rank_quantiles(spark, sf001).collect():
+        target = math.ceil(row["q"] * n)
+        places = [i + 1 for i, r in enumerate(ranks) if r == row["rank_at_q"]]
+        assert places and min(abs(p - target) for p in places) <= 0.005 * n
+
+
+def test_tsv_exports(spark, sf001):
+    existing = _ranks(ranking.existing_ranks(spark, sf001))
+    rows = sorted(ranking.write_rank_tsv(spark, sf001).collect(), key=lambda r: r["position"])
+    titles = [r["line"].split("\t")[0] for r in rows]
+    assert titles == sorted(existing, key=lambda t: t.encode())
+    assert [r["position"] for r in rows] == list(range(1, len(rows) + 1))
+    for r in rows:
+        title, text = r["line"].split("\t")
+        assert float(text) == existing[title]
+    import struct
+
+    for r in ranking.rank_tsv_float(spark, sf001).collect():
+        assert r["rank"] == struct.unpack("f", struct.pack("f", existing[r["title"]]))[0]
+
+
+def test_links_text_roundtrip_law(spark, sf001):
+    adjacency = {r["title"]: r["links"] for r in graphs.adjacency_at_cutoff(spark, sf001).collect()}
+    for r in graphs.links_text_roundtrip(spark, sf001).collect():
+        assert r["intact"] == (not any("," in link for link in adjacency[r["title"]]))
+
+
+def test_state_export_resumes(spark, sf001):
+    exported = ranking.graph_state_export(spark, sf001)
+    _close_maps(_ranks(ranking.resume_state(exported, 0)), _ranks(exported))
+    _close_maps(_ranks(ranking.resume_state(exported, 2)), _ranks(ranking.default_ranks(spark, sf001, rounds=12)))
