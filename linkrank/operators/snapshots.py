@@ -35,10 +35,11 @@ def instants_literal(points: Sequence[tuple[int, str]]) -> Column:
 def snapshots_at(revs: DataFrame, points: Sequence[tuple[int, str]]) -> DataFrame:
     """Default-profile snapshots ``point_id, title, rev_id, ts, links`` for every instant."""
     instants = instants_literal(points)
-    tagged = revs.select(
-        "*",
-        F.explode(F.filter(instants, lambda p: F.col("ts").isNull() | (F.col("ts") <= p["cutoff_ts"]))).alias("_p"),
-    ).select(F.col("_p.point_id").alias("point_id"), "title", "rev_id", "ts", "links")
+    tagged = (
+        revs.select("*", F.explode(instants).alias("_p"))
+        .where(F.col("ts").isNull() | (F.col("ts") <= F.col("_p.cutoff_ts")))
+        .select(F.col("_p.point_id").alias("point_id"), "title", "rev_id", "ts", "links")
+    )
     best = F.max(F.struct("ts", "rev_id", "links")).alias("_w")
     return tagged.groupBy("point_id", "title").agg(best).select("point_id", "title", "_w.rev_id", "_w.ts", "_w.links")
 

@@ -86,3 +86,19 @@ def test_pagerank_matches_plain_model(spark, pairs, rounds):
     for k in got:
         assert abs(got[k] - expected[k]) < 1e-12
         assert got[k] >= 0.15 - 1e-12 or rounds == 0
+
+
+def test_newest_revision_combines_before_the_shuffle(spark):
+    from linkrank.operators.revisions import newest_by_title
+
+    # One made-up page owns most rows; partial winners must be combined map-side.
+    rows = [("hot", i, f"2007-01-01T00:00:{i % 60:02d}Z") for i in range(500)] + [("cold", 1, "2007-01-01T00:00:00Z")]
+    revs = spark.createDataFrame(rows, "title string, rev_id long, ts_text string").select(
+        "title", "rev_id", F.to_timestamp("ts_text").alias("ts"), F.array(F.lit("x")).alias("links")
+    )
+    newest = newest_by_title(revs)
+    plan = _plan(newest)
+    assert "partial_max" in plan
+    assert plan.index("partial_max") > plan.index("Exchange")
+    got = {r["title"]: r["rev_id"] for r in newest.collect()}
+    assert got == {"hot": 479, "cold": 1}
