@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.functions.timestamps import instant_literal, parse_cutoff
-from linkrank.operators.revisions import newest_by_title
 
 MAX_INSTANTS = 1000
 

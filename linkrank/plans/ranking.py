@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linkrank.functions.numbers import shortest_decimal
 from linkrank.functions.text import distinct_out_links
 from linkrank.operators import graph as G
 from linkrank.operators import pagerank as PR
@@ -19,12 +20,12 @@ from linkrank.plans.common import (
     multigraph,
     snapshot_at,
 )
-from linkrank.session import fresh_path
-from linkrank.sources.state import read_state_text, write_state_table, write_state_text
-from linkrank.sources.text import pair_line, tsv_line, write_lines
-from linkrank.functions.numbers import shortest_decimal
 from linkrank.plans.graphs import DEFAULT_GRAPH_CTE
 from linkrank.plans.revisions import PARSED_REVISIONS_CTE
+from linkrank.session import fresh_path
+from linkrank.sources.state import read_state_text, text_safe, write_state_table, write_state_text
+from linkrank.sources.text import pair_line, tsv_line, write_lines
+
 
 def rank_order_columns() -> list:
     """Falling rank, ties broken by ascending binary title order."""
@@ -253,8 +254,6 @@ def state_text_roundtrip(
     write_state_text(stored, f"{base}/text")
     back, _ = read_state_text(spark, f"{base}/text")
     back = back.select("title", F.col("rank").alias("rank_back"), F.col("links").alias("links_back"))
-    from linkrank.sources.state import text_safe
-
     return stored.join(back, "title", "left").select(
         "title",
         text_safe(F.col("title"), F.col("links")).alias("written"),
