@@ -159,12 +159,14 @@ def near_duplicate_groups(
     found = written(shingle_sets(docs, words), "shingle-sets")
     sets = found.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("node"))
     leaders = found.join(sets, (found["set_id"] == sets["set_id"]) & (found["doc_id"] == sets["node"]))
-    entries = leaders.select("node", "n_shingles", "minhashes", F.posexplode("keys").alias("table", "key"))
+    entries = leaders.select("node", F.posexplode("keys").alias("table", "key"))
     shared = entries.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most")
     ordering = [
         F.element_at("minhashes", (F.col("table") * 5 + 7 * i) % MINHASHES + 1).alias(f"order{i}") for i in range(ORDERING)
     ]
-    members = written(entries.join(shared, "key").select("key", "node", "least", *ordering), "table-entries")
+    # Minhashes join only the few entries that several sets share.
+    members = entries.join(shared, "key").join(leaders.select("node", "minhashes"), "node")
+    members = written(members.select("key", "node", "least", *ordering), "table-entries")
     pairs = members.select(F.col("least").alias("a"), F.col("node").alias("b")).union(neighbours(members))
     pairs = pairs.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     sizes = leaders.select("node", "n_shingles")
