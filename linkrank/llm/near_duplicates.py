@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.llm.batches import CACHE_ENTRIES, map_rows, read_texts
+from linkrank.llm.batches import map_rows, read_texts
 from linkrank.llm.components import connected_components
 from linkrank.llm.tables import written
 from linkrank.session import ship_by_value
@@ -29,6 +29,8 @@ SIMILAR_PERCENT = 80
 #: Hashes in each collection, and minhashes that each of them is made of.
 SIDE, DEPTH = 8, 2
 MINHASHES = 2 * SIDE * DEPTH
+#: Word hashes that a task remembers; joins need the memory more.
+KNOWN_WORDS = 80_000
 #: Further minhashes that order the members of a table entry.
 ORDERING = 4
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -51,7 +53,7 @@ class Shingler:
         import xxhash
 
         words, known = (text or "").encode().lower().split(), self.known
-        if len(known) > CACHE_ENTRIES:
+        if len(known) > KNOWN_WORDS:
             known.clear()
         for word in words:
             if word not in known:
