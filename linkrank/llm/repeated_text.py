@@ -152,11 +152,12 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     return whole.union(single)
 
 
-def find_repeated(docs: DataFrame, length: int = REPEATED_BYTES) -> DataFrame:
+def find_repeated(docs: DataFrame, length: int = REPEATED_BYTES, *keep: str) -> DataFrame:
     """Mark every byte that lies in a string of ``length`` bytes which also starts anywhere else.
 
-    Returns ``doc_id, text, spans``, one row per document: ``spans`` holds the
-    maximal marked ranges ``(first byte, end)`` of the UTF-8 text, in order.
+    Returns ``doc_id, text, spans, rest``, one row per document: ``spans`` holds
+    the maximal marked ranges ``(first byte, end)`` of the UTF-8 text, in order,
+    and ``rest`` a struct of the columns named in ``keep``.
     Strings are judged on the input, the same text included, and never cross
     documents. A null text is empty; shorter texts have no marks. ``doc_id``
     must be unique and not null.
@@ -165,20 +166,23 @@ def find_repeated(docs: DataFrame, length: int = REPEATED_BYTES) -> DataFrame:
     starts = repeated_spans(texts, length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "count")).alias("starts"))
 
     def merge():
-        def work(ids, rows, found) -> Iterator[tuple]:
-            for doc_id, text, starts in zip(ids, rows, found):
+        def work(ids, rows, others, found) -> Iterator[tuple]:
+            for doc_id, text, rest, starts in zip(ids, rows, others, found):
                 spans: list[list[int]] = []
                 for start, end in sorted((x["start"], x["start"] + x["count"] - 1 + length) for x in starts or ()):
                     if spans and start <= spans[-1][1]:
                         spans[-1][1] = max(end, spans[-1][1])
                     else:
                         spans.append([start, end])
-                yield doc_id, text, spans
+                yield doc_id, text, spans, rest
 
         return work
 
-    joined = texts.join(starts, "doc_id", "left").select("doc_id", "text", "starts")
-    return map_rows(joined, merge, "doc_id long, text string, spans array<array<long>>")
+    rest = F.struct(F.lit(None).cast("int").alias("_"), *(F.col(name) for name in keep))
+    whole = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"), rest.alias("rest"))
+    joined = whole.join(starts, "doc_id", "left").select("doc_id", "text", "rest", "starts")
+    kept = joined.schema["rest"].dataType.simpleString()
+    return map_rows(joined, merge, f"doc_id long, text string, spans array<array<long>>, rest {kept}")
 
 
 def without_spans(text: bytes, spans: list[list[int]]) -> bytes:
@@ -188,15 +192,22 @@ def without_spans(text: bytes, spans: list[list[int]]) -> bytes:
 
 
 def cut_repeated(docs: DataFrame, length: int = REPEATED_BYTES) -> DataFrame:
-    """``doc_id, text`` with repeated strings cut out; a character that is only partly marked goes too."""
+    """``docs`` with repeated strings cut out of ``text``; a character that is only partly marked goes too.
+
+    Other columns stay as they are.
+    """
+    others = [name for name in docs.columns if name not in ("doc_id", "text")]
+    found = find_repeated(docs, length, *others)
 
     def start():
-        return lambda ids, texts, spans: (
-            (doc_id, without_spans(text.encode(), found).decode(errors="ignore"))
-            for doc_id, text, found in zip(ids, texts, spans)
+        return lambda ids, texts, spans, rest: (
+            (doc_id, without_spans(text.encode(), marked).decode(errors="ignore"), other)
+            for doc_id, text, marked, other in zip(ids, texts, spans, rest)
         )
 
-    return map_rows(find_repeated(docs, length), start, "doc_id long, text string")
+    kept = found.schema["rest"].dataType.simpleString()
+    cut = map_rows(found, start, f"doc_id long, text string, rest {kept}")
+    return cut.select(*(name if name in ("doc_id", "text") else F.col("rest")[name].alias(name) for name in docs.columns))
 
 
 def repeated_document_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,4 +223,5 @@ def repeated_document_text(spark: SparkSession, data_dir: str) -> DataFrame:
         return work
 
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
-    return map_rows(find_repeated(read_texts(spark, data_dir)), start, schema)
+    found = find_repeated(read_texts(spark, data_dir)).select("doc_id", "text", "spans")
+    return map_rows(found, start, schema)
