@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linkrank.llm.batches import id_and_text, map_rows, read_texts
+from linkrank.llm.batches import map_rows, read_texts
 from linkrank.session import ship_by_value
 
 ship_by_value(__name__)
@@ -118,7 +118,7 @@ def string_hashes(texts: DataFrame, length: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                doc_id, text, runs = (column[row].as_py() for column in batch.columns)
+                doc_id, text, runs = (batch[name][row].as_py() for name in ("doc_id", "text", "runs"))
                 hashes = PrefixHashes(as_bytes(text))
                 starts = np.concatenate([np.arange(run["start"], run["start"] + run["count"]) for run in runs])
                 asked = np.repeat([run["asked"] for run in runs], [run["count"] for run in runs])
@@ -130,10 +130,13 @@ def string_hashes(texts: DataFrame, length: int) -> DataFrame:
 
 
 def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
-    """``doc_id, start, count``: starts of strings of ``length`` bytes that also start elsewhere."""
+    """``doc_id, start, count``: starts of strings of ``length`` bytes that also start elsewhere.
+
+    All columns of ``texts`` go into the join, so a later join of the same table can use its shuffled rows again.
+    """
     same_anchor, same_run = Window.partitionBy("anchor"), Window.partitionBy("anchor", "content")
     runs = (
-        anchored_runs(texts, length)
+        anchored_runs(texts.select("doc_id", "text"), length)
         .withColumn("of_anchor", F.count("*").over(same_anchor))
         .where("of_anchor > 1")
         .withColumn("of_run", F.count("*").over(same_run))
@@ -146,7 +149,7 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     partly = partly.groupBy("doc_id").agg(
         F.collect_list(F.struct("start", "count", (F.col("of_run") == 1).alias("asked"))).alias("runs")
     )
-    strings = string_hashes(texts.join(partly, "doc_id").select("doc_id", "text", "runs"), length)
+    strings = string_hashes(texts.join(partly, "doc_id"), length)
     again = strings.groupBy("hash").agg(F.count("*").alias("times")).where("times > 1").select("hash")
     single = strings.where("asked").join(again, "hash").select("doc_id", "start", F.lit(1).alias("count"))
     return whole.union(single)
@@ -159,10 +162,12 @@ def find_repeated(docs: DataFrame, length: int = REPEATED_BYTES, *keep: str) ->
     the maximal marked ranges ``(first byte, end)`` of the UTF-8 text, in order,
     and ``rest`` a struct of the columns named in ``keep``.
     Strings are judged on the input, the same text included, and never cross
-    documents. A null text is empty; shorter texts have no marks. ``doc_id``
-    must be unique and not null.
+    documents. A null text is empty; shorter texts have no marks. Rows with a
+    null ``doc_id`` are left out; otherwise it must be unique.
     """
-    texts = id_and_text(docs)
+    rest = F.struct(F.lit(None).cast("int").alias("_"), *(F.col(name) for name in keep))
+    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"), rest.alias("rest"))
+    texts = texts.where("doc_id IS NOT NULL")
     starts = repeated_spans(texts, length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "count")).alias("starts"))
 
     def merge():
@@ -178,9 +183,7 @@ def find_repeated(docs: DataFrame, length: int = REPEATED_BYTES, *keep: str) ->
 
         return work
 
-    rest = F.struct(F.lit(None).cast("int").alias("_"), *(F.col(name) for name in keep))
-    whole = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"), rest.alias("rest"))
-    joined = whole.join(starts, "doc_id", "left").select("doc_id", "text", "rest", "starts")
+    joined = texts.join(starts, "doc_id", "left").select("doc_id", "text", "rest", "starts")
     kept = joined.schema["rest"].dataType.simpleString()
     return map_rows(joined, merge, f"doc_id long, text string, spans array<array<long>>, rest {kept}")
 
