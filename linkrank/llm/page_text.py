@@ -218,15 +218,19 @@ def extract_text(pages: DataFrame) -> DataFrame:
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[^/]*//([^/?#]*)", 1)), F.lit(""))
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host.alias("host"))
 
-    # The least page of each of a few hash classes: a large host is reduced before it is shuffled.
-    picked = rows.select("host", "page_id", F.xxhash64("page_id", "url").alias("pick"))
-    picked = picked.groupBy("host", F.pmod("pick", F.lit(SAMPLE_PAGES)).alias("class")).agg(
-        F.min(F.struct("pick", "page_id")).alias("least")
-    )
-    sample = rows.join(picked.select("host", F.col("least.page_id").alias("page_id")), ["host", "page_id"])
-
     def outlines():
-        return lambda hosts, texts: ((name, json.dumps(outline(text))) for name, text in zip(hosts, texts))
+        return lambda hosts, picks, texts: (
+            (name, pick, json.dumps(outline(text))) for name, pick, text in zip(hosts, picks, texts)
+        )
+
+    # Token streams are short beside their pages. One of each of a few hash classes stays, which
+    # reduces a large host before it is shuffled.
+    streams = map_rows(
+        rows.select("host", F.xxhash64("page_id", "url").alias("pick"), "html"), outlines, "host string, pick long, stream string"
+    )
+    streams = streams.groupBy("host", F.pmod("pick", F.lit(SAMPLE_PAGES)).alias("class")).agg(
+        F.min(F.struct("pick", "stream"))["stream"].alias("stream")
+    )
 
     def wrappers():
         def work(hosts: list[str], streams: list[list[str]]) -> Iterator[tuple]:
@@ -235,7 +239,6 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
         return work
 
-    streams = map_rows(sample.select("host", "html"), outlines, "host string, stream string")
     streams = streams.groupBy("host").agg(F.collect_set("stream").alias("streams"))
     regions = map_rows(streams, wrappers, "host string, region string, fixed array<long>")
 
