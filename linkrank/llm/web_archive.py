@@ -244,8 +244,8 @@ def read_packages(packages: DataFrame) -> DataFrame:
         "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long,"
         " payload binary"
     )
-    # One package a task: packages are large and few beside their records.
-    return map_rows(packages.repartition(F.col("path")), start, schema)
+    # Packages are large and few beside their records, so each gets a task.
+    return map_rows(packages.repartition(max(1, packages.count()), "path"), start, schema)
 
 
 def page_of(record_id: str | None) -> int | None:
