@@ -14,12 +14,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.llm.batches import map_rows, read_texts
 from linkrank.llm.components import connected_components
-from linkrank.llm.tables import written
+from linkrank.llm.tables import rows_of, written
 from linkrank.session import ship_by_value
 
 ship_by_value(__name__)
@@ -73,15 +73,17 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return (shingles[None, :] * FACTORS[:, None]).min(1)
 
 
-def table_keys(minhashes: np.ndarray) -> np.ndarray:
+def table_keys() -> Column:
     """One key for each pair of a hash from the first and one from the second collection."""
-    hashes = mixed(minhashes[0::2] * MIX + minhashes[1::2])
-    pairs = np.add.outer(hashes[:SIDE] * MIX, hashes[SIDE:] * np.uint64(3)).ravel()
-    return mixed(pairs + np.arange(SIDE * SIDE, dtype=np.uint64))
+    hashes = [
+        F.xxhash64(*(F.col("minhashes")[at] for at in range(DEPTH * i, DEPTH * (i + 1)))) for i in range(2 * SIDE)
+    ]
+    pairs = [(one, other) for one in hashes[:SIDE] for other in hashes[SIDE:]]
+    return F.array(*(F.xxhash64(F.lit(table), *pair) for table, pair in enumerate(pairs)))
 
 
 def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
-    """``doc_id, n_shingles, set_id, keys``: size, strong hash and table keys of each document's set."""
+    """``doc_id, n_shingles, set_id, minhashes``: size, strong hash and minhashes of each document's set."""
 
     def start():
         import xxhash
@@ -91,14 +93,12 @@ def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
         def work(ids: list[int], texts: list[str | None]) -> Iterator[tuple]:
             for doc_id, text in zip(ids, texts):
                 found = shingler(text)
-                minhashes = signature(found) if len(found) else None
-                keys = table_keys(minhashes).view(np.int64) if len(found) else []
-                order = minhashes[:MINHASHES].view(np.int64) if len(found) else []
-                yield doc_id, len(found), xxhash.xxh3_128_digest(found.tobytes()), keys, order
+                minhashes = signature(found).view(np.int64) if len(found) else []
+                yield doc_id, len(found), xxhash.xxh3_128_digest(found.tobytes()), minhashes
 
         return work
 
-    schema = "doc_id long, n_shingles long, set_id binary, keys array<long>, minhashes array<long>"
+    schema = "doc_id long, n_shingles long, set_id binary, minhashes array<long>"
     return map_rows(docs, start, schema)
 
 
@@ -129,7 +129,7 @@ def confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Da
         shingler = Shingler(words)
         return lambda ids, texts: ((i, shingler(text).tobytes()) for i, text in zip(ids, texts))
 
-    sets = written(map_rows(docs.join(nodes, "doc_id").select("doc_id", "text"), start, "node long, shingles binary"), "sets")
+    sets = written(map_rows(rows_of(docs, nodes).select("doc_id", "text"), start, "node long, shingles binary"), "sets")
     joined = pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
 
     def compare():
@@ -161,7 +161,7 @@ def near_duplicate_groups(
     found = written(shingle_sets(docs, words), "shingle-sets")
     sets = found.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("node"))
     leaders = found.join(sets, (found["set_id"] == sets["set_id"]) & (found["doc_id"] == sets["node"]))
-    entries = leaders.select("node", F.posexplode("keys").alias("table", "key"))
+    entries = leaders.select("node", F.posexplode(table_keys()).alias("table", "key"))
     shared = entries.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most")
     ordering = [
         F.element_at("minhashes", (F.col("table") * 5 + 7 * i) % MINHASHES + 1).alias(f"order{i}") for i in range(ORDERING)

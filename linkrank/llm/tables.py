@@ -15,6 +15,24 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: Words of 64 bits in the filter that goes ahead of a join; bounds what is broadcast.
+FILTER_WORDS = 1 << 16
+
+
+def rows_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose ``doc_id`` is in ``ids``, a table of distinct ``doc_id``.
+
+    A bit filter of fixed size goes to all tasks first, so that texts of most
+    other documents aren't shuffled. However many ids there are, it only lets
+    more rows through to the join that decides.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_WORDS * 64))
+    word, bit = F.floor(place / 64).cast("int"), F.expr("shiftleft(1L, cast(pmod(xxhash64(doc_id), 64) as int))")
+    bits = ids.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    likely = docs.withColumn("_word", word).join(F.broadcast(bits), "_word")
+    return likely.where(F.col("_bits").bitwiseAND(bit) != 0).drop("_word", "_bits").join(ids, "doc_id")
+
+
 def bucket(doc_id: str, buckets: int):
     """The fold of a row: crc32 of the id's decimal text, modulo ``buckets``."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % buckets
