@@ -72,7 +72,7 @@ def least_in_reach(values: np.ndarray, reach: int) -> np.ndarray:
 
 def find_runs(text: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Runs of string starts that share an anchor: anchor hash, hash of the run's whole content, first start, count."""
-    gram = length // 2
+    gram = length * 5 // 8
     reach = length - gram + 1
     found = []
     for at in range(0, len(text) - length + 1, PIECE_STARTS):
@@ -92,11 +92,38 @@ def as_bytes(text: str) -> np.ndarray:
     return np.frombuffer(text.encode(), np.uint8)
 
 
+def settle_within(runs: tuple[np.ndarray, ...]) -> tuple[np.ndarray, ...]:
+    """One of each of a text's equal runs, and what all of them cover, as runs whose ``known`` is true.
+
+    Text that goes on repeating itself thereby shrinks to a few rows.
+    """
+    anchor, content, start, count = runs
+    _, first, which, times = np.unique(content, return_index=True, return_inverse=True, return_counts=True)
+    again = times[which] > 1
+    if not again.any():
+        return *runs, again
+    ends = (start + count)[again]
+    opens = np.r_[True, start[again][1:] != ends[:-1]]
+    starts = start[again][opens]
+    sizes = ends[np.r_[opens[1:], True]] - starts
+    none = np.zeros(len(starts), np.int64)
+    first.sort()
+    known = np.r_[np.zeros(len(first), bool), np.ones(len(starts), bool)]
+    # Known runs need no partner; an anchor of their own spreads them over tasks.
+    return (
+        np.r_[anchor[first], ~(anchor[again][opens] + starts)],
+        np.r_[content[first], none],
+        np.r_[start[first], starts],
+        np.r_[count[first], sizes],
+        known,
+    )
+
+
 def anchored_runs(texts: DataFrame, length: int) -> DataFrame:
-    """``anchor, content, doc_id, start, count`` of every run in every text."""
+    """``anchor, content, doc_id, start, count, known`` of every run in every text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["anchor", "content", "doc_id", "start", "count"]
+        names = ["anchor", "content", "doc_id", "start", "count", "known"]
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 ids, rows = (column.to_pylist() for column in batch.slice(at, 256).columns)
@@ -104,12 +131,12 @@ def anchored_runs(texts: DataFrame, length: int) -> DataFrame:
                 for doc_id, text in zip(ids, rows):
                     coded = as_bytes(text)
                     if len(coded) >= length:
-                        anchor, content, start, count = find_runs(coded, length)
-                        parts.append((anchor, content, np.full(len(start), doc_id), start, count.astype(np.int32)))
+                        anchor, content, start, count, known = settle_within(find_runs(coded, length))
+                        parts.append((anchor, content, np.full(len(start), doc_id), start, count.astype(np.int32), known))
                 if parts:
                     yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*parts)], names=names)
 
-    return texts.mapInArrow(run, "anchor long, content long, doc_id long, start long, count int")
+    return texts.mapInArrow(run, "anchor long, content long, doc_id long, start long, count int, known boolean")
 
 
 def string_hashes(texts: DataFrame, length: int) -> DataFrame:
@@ -138,14 +165,14 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     runs = (
         anchored_runs(texts.select("doc_id", "text"), length)
         .withColumn("of_anchor", F.count("*").over(same_anchor))
-        .where("of_anchor > 1")
+        .where("of_anchor > 1 or known")
         .withColumn("of_run", F.count("*").over(same_run))
         .withColumn("first", F.min(F.struct("doc_id", "start")).over(same_run))
     )
-    whole = runs.where("of_run > 1").select("doc_id", "start", "count")
+    whole = runs.where("of_run > 1 or known").select("doc_id", "start", "count")
     # One of several equal runs stands for all of them where other runs have the same anchor.
     stands = (F.col("first.doc_id") == F.col("doc_id")) & (F.col("first.start") == F.col("start"))
-    partly = runs.where((F.col("of_anchor") > F.col("of_run")) & stands)
+    partly = runs.where((F.col("of_anchor") > F.col("of_run")) & stands & ~F.col("known"))
     partly = partly.groupBy("doc_id").agg(
         F.collect_list(F.struct("start", "count", (F.col("of_run") == 1).alias("asked"))).alias("runs")
     )
