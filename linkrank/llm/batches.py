@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
@@ -51,6 +52,14 @@ def map_rows(df: DataFrame, start: Callable[[], Callable[..., Iterable[tuple[Any
     return df.mapInArrow(run, fields)
 
 
+def kept_in_worker(key: tuple[str, int], make: Callable[[], Any]) -> Any:
+    """What ``make`` returns, kept in the Python worker from task to task: for caches that are costly to fill."""
+    kept = sys.__dict__.setdefault("_linkrank_kept", {})
+    if key not in kept:
+        kept[key] = make()
+    return kept[key]
+
+
 def words_between_spaces(text: str) -> list[str]:
     """Stretches between single spaces and line feeds; empty ones and other white space stay in."""
     return text.replace("\n", " ").split(" ")

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from linkrank.llm.batches import CACHE_ENTRIES, id_and_text, read_texts, words_between_spaces
+from linkrank.llm.batches import id_and_text, kept_in_worker, read_texts, words_between_spaces
 from linkrank.llm.token_counts import tokenizer_definition
 from linkrank.session import ship_by_value
 
@@ -39,6 +39,8 @@ UNITS = 64
 #: Windows' worth of rests that are packed together; bounds a task's memory.
 POOL_WINDOWS = 256
 ID_BYTES = 4
+#: Words whose ids a Python worker remembers.
+KNOWN_WORDS = 1_000_000
 
 PACKED = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, ids binary"
@@ -79,7 +81,7 @@ class WordIds(dict):
         self.tokenizer = Tokenizer.from_str(definition)
 
     def learn(self, words: set[str]) -> None:
-        if len(self) > CACHE_ENTRIES:
+        if len(self) > KNOWN_WORDS:
             self.clear()
         new = [word for word in words if word not in self]
         for word, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
@@ -205,8 +207,11 @@ def pack_documents(
     if window < UNITS or window & (window - 1):
         raise ValueError(f"window must be a power of two of at least {UNITS}")
 
+    crc = zlib.crc32(definition.encode())
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache, packer = WordIds(definition), Packer(window)
+        packer = Packer(window)
+        cache = kept_in_worker(("word ids", crc), lambda: WordIds(definition))
         numbers = iter(range(TaskContext.get().partitionId() << 33, 1 << 63))
         end = np.array([end_id], "<u4").tobytes()
 
