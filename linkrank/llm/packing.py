@@ -40,7 +40,7 @@ UNITS = 64
 POOL_WINDOWS = 256
 ID_BYTES = 4
 #: Words whose ids a Python worker remembers.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 2_000_000
 
 PACKED = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, ids binary"
@@ -83,7 +83,7 @@ class WordIds(dict):
     def learn(self, words: set[str]) -> None:
         if len(self) > KNOWN_WORDS:
             self.clear()
-        new = [word for word in words if word not in self]
+        new = list(words.difference(self))
         for word, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             self[word] = np.array(encoded.ids, "<u4").tobytes()
 

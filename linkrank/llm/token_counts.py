@@ -96,7 +96,7 @@ class WordCounts(dict):
     def learn(self, words: set[str]) -> None:
         if len(self) > CACHE_ENTRIES:
             self.clear()
-        new = [word for word in words if word not in self]
+        new = words.difference(self)
         known: dict[bytes, int] = {}
         split = []
         for word in new:
