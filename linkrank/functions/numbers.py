@@ -19,7 +19,7 @@ from linkrank.session import ship_by_value
 ship_by_value(__name__)
 
 # Text of a finite decimal number: optional sign, digits, optional point and fraction, optional exponent.
-DECIMAL_TEXT_REGEX = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT_REGEX = r"\A[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
 def _shortest(value: float) -> str | None:

@@ -18,30 +18,17 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.timestamps import parse_instant
 
-# Last line starting 'REVISION ' (greedy prefix finds the last one).
-HEADER_LINE_REGEX = r"(?s).*(?:\A|\n)(REVISION [^\n]*)"
+# Last line starting 'REVISION ' (greedy prefix finds the last one; \A keeps a failed search from starting again at every character).
+HEADER_LINE_REGEX = r"(?s)\A.*(?:\A|\n)(REVISION [^\n]*)"
 # Last line equal to 'MAIN' or starting 'MAIN '.
-LINKS_LINE_REGEX = r"(?s).*(?:\A|\n)(MAIN(?: [^\n]*)?)(?=\n|\z)"
+LINKS_LINE_REGEX = r"(?s)\A.*(?:\A|\n)(MAIN(?: [^\n]*)?)(?=\n|\z)"
 # A record with no characters other than LF.
 EMPTY_RECORD_REGEX = r"\A\n*\z"
-DIGITS_REGEX = r"^[0-9]+$"
+DIGITS_REGEX = r"\A[0-9]+\z"
 
 REVISION_COLUMNS = ["title", "rev_id", "ts", "links"]
 
 
-def spread(records: DataFrame) -> DataFrame:
-    """Give a raw input read as few large splits enough tasks for CPU-heavy parsing.
-
-    Large inputs already arrive in many splits and are left alone; only a scan
-    with fewer partitions than the cluster's default parallelism is spread.
-    """
-    spark = records.sparkSession
-    target = spark.sparkContext.defaultParallelism
-    if records.rdd.getNumPartitions() < target:
-        return records.repartition(target)
-    return records
-
-
 def _long_or_null(token: Column) -> Column:
     return F.when(token.rlike(DIGITS_REGEX), token.try_cast("bigint"))
 
@@ -58,7 +45,7 @@ def parse_revisions(
     record = F.col(record_col)
     # One pass over each record: the one-element inline keeps later filters from
     # being pushed below it, which would otherwise evaluate the regexes again.
-    lines = spread(records).select(
+    lines = records.select(
         *carry,
         F.inline(
             F.array(
@@ -195,13 +182,6 @@ def merged_link_occurrences(revs_with_record: DataFrame, cutoff: Column) -> Data
     )
 
 
-def merged_titles(revs_with_record: DataFrame, cutoff: Column) -> DataFrame:
-    """Titles with a readable revision at or before the cutoff."""
-    return (
-        revs_with_record.where(F.col("ts").isNotNull() & (F.col("ts") <= cutoff)).select("title").distinct()
-    )
-
-
 def last_edit_time(revs: DataFrame) -> DataFrame:
     """Newest edit time of every title (NULL when all its times are unknown)."""
     return revs.groupBy("title").agg(F.max("ts").alias("last_ts"))

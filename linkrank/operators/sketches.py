@@ -1,75 +1,23 @@
-"""Approximate summaries in bounded memory: distinct counts and heavy hitters.
-
-Heavy hitters use the Misra-Gries summary with ``k`` counters. Each task
-streams its Arrow batches into a summary of at most ``k`` words, so task
-memory is bounded by ``k`` plus one batch regardless of how many distinct
-words it sees. Task summaries are then merged in Spark (sum the counters,
-subtract the (k+1)-th largest, keep positives), which keeps the classic
-guarantee: every estimate ``e(w)`` satisfies ``c(w) - T/(k+1) <= e(w) <= c(w)``
-for ``T`` tokens in total.
-"""
+"""Approximate summaries in bounded memory: distinct counts and heavy hitters."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.operators.pagerank import reliable_checkpoint
-from linkrank.session import ship_by_value
-
-ship_by_value(__name__)
-
-SUMMARY_SCHEMA = "word string, count long, total long"
-
-
-def _truncate(counts: pd.Series, k: int) -> pd.Series:
-    if len(counts) <= k:
-        return counts
-    threshold = counts.nlargest(k + 1).iloc[-1]
-    kept = counts[counts > threshold] - threshold
-    return kept
+#: Words that each summary tracks; estimates are off by a few times the tokens divided by this.
+TRACKED_WORDS = 100_000
 
 
-def _summarise(batches: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
-    summary = pd.Series(dtype="int64")
-    total = 0
-    for batch in batches:
-        words = batch["word"]
-        total += len(words)
-        seen = words.value_counts()
-        summary = _truncate(summary.add(seen, fill_value=0).astype("int64"), k)
-    out = pd.DataFrame({"word": summary.index.astype(object), "count": summary.values.astype("int64")})
-    out["total"] = None
-    yield pd.concat([out, pd.DataFrame({"word": [None], "count": [0], "total": [total]})], ignore_index=True)
-
-
-def misra_gries(words: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
-    """Merged Misra-Gries summary of a ``word`` column: ``(summary(word, count), total(T))``."""
-    parts = words.select("word").mapInPandas(lambda it: _summarise(it, k), SUMMARY_SCHEMA)
-    parts = reliable_checkpoint(parts)
-    total = parts.where(F.col("word").isNull()).agg(F.sum("total").alias("total"))
-    summed = reliable_checkpoint(parts.where(F.col("word").isNotNull()).groupBy("word").agg(F.sum("count").alias("count")))
-    kth = summed.orderBy(F.col("count").desc()).limit(k + 1).agg(F.count(F.lit(1)).alias("n"), F.min("count").alias("m"))
-    row = kth.collect()[0]
-    threshold = row["m"] if row["n"] > k else 0
-    merged = summed.select("word", (F.col("count") - F.lit(threshold)).alias("count")).where(F.col("count") > 0)
-    return merged, total
-
-
-def heavy_hitters(words: DataFrame, report_share: float = 0.004, k: int = 4000) -> DataFrame:
-    """Words whose estimated count reaches ``report_share`` of all tokens: ``word, est_count``.
-
-    With ``k`` counters the estimate is at most ``T/(k+1)`` below the true count,
-    so every word at ``report_share + 1/(k+1)`` of the tokens is reported and no
-    word below ``report_share`` is.
-    """
-    merged, total = misra_gries(words, k)
-    tokens = total.collect()[0]["total"] or 0
-    return merged.where(F.col("count") >= F.lit(report_share * tokens)).select(
-        "word", F.col("count").cast("double").alias("est_count")
+def heavy_hitters(words: DataFrame, report_share: float = 0.004) -> DataFrame:
+    """Words whose estimated count reaches ``report_share`` of all tokens: ``word, est_count``."""
+    most = int(1 / report_share) + 1
+    summary = words.agg(
+        F.expr(f"approx_top_k(word, {most}, {TRACKED_WORDS})").alias("top"), F.count("word").alias("total")
+    )
+    found = summary.select("total", F.explode("top").alias("top"))
+    return found.where(F.col("top.count") >= F.lit(report_share) * F.col("total")).select(
+        F.col("top.item").alias("word"), F.col("top.count").cast("double").alias("est_count")
     )
 
 

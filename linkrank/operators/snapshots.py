@@ -1,29 +1,23 @@
 """Several snapshot instants in one pass.
 
-Instead of re-running the whole pipeline per instant, each revision is tagged
-with every instant at or after its time (a literal list of instants, so no
-join is planned) and all snapshots are built and ranked together with the
-snapshot id as an extra key. The instants are parameters, validated on the
-driver before any job starts; their number is checked against a bound because
-it multiplies the revision rows.
+Each revision is put down to the first instant at or after its time, so it is
+shuffled once however many instants there are. The newest revision of a page in
+each such slot then holds until the page's next slot with a revision. The
+instants are parameters, validated on the driver before any job starts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkrank.functions.timestamps import instant_literal, parse_cutoff
 
-MAX_INSTANTS = 1000
-
 
 def instants_literal(points: Sequence[tuple[int, str]]) -> Column:
     """Array literal of ``struct(point_id int, cutoff_ts timestamp)`` from validated cutoff texts."""
-    if len(points) > MAX_INSTANTS:
-        raise ValueError(f"at most {MAX_INSTANTS} snapshot instants per pass, got {len(points)}")
     items = [
         F.struct(F.lit(int(pid)).cast("int").alias("point_id"), instant_literal(parse_cutoff(text)).alias("cutoff_ts"))
         for pid, text in points
@@ -33,14 +27,16 @@ def instants_literal(points: Sequence[tuple[int, str]]) -> Column:
 
 def snapshots_at(revs: DataFrame, points: Sequence[tuple[int, str]]) -> DataFrame:
     """Default-profile snapshots ``point_id, title, rev_id, ts, links`` for every instant."""
-    instants = instants_literal(points)
-    tagged = (
-        revs.select("*", F.explode(instants).alias("_p"))
-        .where(F.col("ts").isNull() | (F.col("ts") <= F.col("_p.cutoff_ts")))
-        .select(F.col("_p.point_id").alias("point_id"), "title", "rev_id", "ts", "links")
-    )
+    ordered = sorted(points, key=lambda point: parse_cutoff(point[1]))
+    instants = instants_literal(ordered)
+    slot = F.when(F.col("ts").isNull(), 0).otherwise(F.size(F.filter(instants, lambda p: p.cutoff_ts < F.col("ts"))))
     best = F.max(F.struct("ts", "rev_id", "links")).alias("_w")
-    return tagged.groupBy("point_id", "title").agg(best).select("point_id", "title", "_w.rev_id", "_w.ts", "_w.links")
+    winners = revs.withColumn("_slot", slot).where(F.col("_slot") < len(ordered)).groupBy("title", "_slot").agg(best)
+    # A title has at most one winner for each instant, so this window stays small.
+    following = F.lead("_slot", 1, len(ordered)).over(Window.partitionBy("title").orderBy("_slot"))
+    spans = winners.withColumn("_instants", following - F.col("_slot"))
+    held = spans.withColumn("_point", F.explode(F.slice(instants, F.col("_slot") + 1, F.col("_instants"))))
+    return held.select(F.col("_point.point_id").alias("point_id"), "title", "_w.rev_id", "_w.ts", "_w.links")
 
 
 def points_table(revs: DataFrame, points: Sequence[tuple[int, str]]) -> DataFrame:

@@ -11,17 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.functions.text import tokens
-from linkrank.operators.revisions import spread
 
 
 def token_rows(lines: DataFrame, mode: str = "whitespace", line_col: str = "line") -> DataFrame:
     """One ``word`` row per token occurrence of every line."""
-    return spread(lines).select(F.explode(tokens(F.col(line_col), mode)).alias("word"))
+    return lines.select(F.explode(tokens(F.col(line_col), mode)).alias("word"))
 
 
 def token_table(lines: DataFrame, mode: str = "whitespace") -> DataFrame:
     """``source, line_no, token_no, token``: every token with its 1-based position in its line."""
-    return spread(lines).select(
+    return lines.select(
         "source", "line_no", F.posexplode(tokens(F.col("line"), mode)).alias("pos", "token")
     ).select("source", "line_no", (F.col("pos") + 1).cast("int").alias("token_no"), "token")
 

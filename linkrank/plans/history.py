@@ -38,7 +38,7 @@ def _points(spark: SparkSession, data_dir: str, ids: list[int] | None = None) ->
     table = snapshot_points(spark, data_dir)
     if ids is not None:
         table = table.where(F.col("point_id").isin(ids))
-    rows = table.select("point_id", "cutoff").limit(S.MAX_INSTANTS + 1).collect()
+    rows = table.select("point_id", "cutoff").collect()
     points = sorted((int(r["point_id"]), r["cutoff"]) for r in rows)
     for _, text in points:
         parse_cutoff(text)

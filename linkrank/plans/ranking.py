@@ -290,9 +290,10 @@ def rank_checkpoint_restart(
 ) -> DataFrame:
     """Default-profile ranking that saves state every round, stops, and resumes from the saved state.
 
-    Run one performs rounds 1..``stop_after`` and appends each round's state
-    (ranks and link lists of all vertices) to a table partitioned by round. Run
-    two reads only the newest saved round and performs the remaining rounds.
+    Run one performs rounds 1..``stop_after`` and writes each round's state (ranks
+    and link lists of all vertices) to a folder of its own. Run two reads only the
+    newest saved round and performs the remaining rounds. A ``state_path`` that
+    already holds the first round is refused.
     """
     base = state_path or fresh_path(spark, "rank-rounds")
     snap = snapshot_at(spark, data_dir, cutoff)
@@ -302,10 +303,10 @@ def rank_checkpoint_restart(
 
     def save(r: int, ranks: DataFrame) -> DataFrame:
         state = ranks.join(adj, "title", "left").select(
-            "title", "rank", F.coalesce("links", F.array().cast("array<string>")).alias("links"), F.lit(r).alias("round")
+            "title", "rank", F.coalesce("links", F.array().cast("array<string>")).alias("links")
         )
-        state.write.mode("append").partitionBy("round").parquet(base)
-        return spark.read.parquet(base).where(F.col("round") == r).select("title", "rank")
+        state.write.parquet(f"{base}/round={r}")
+        return spark.read.parquet(f"{base}/round={r}").select("title", "rank")
 
     graph = PR.RankGraph(vertices, edges)
     for _ in PR.iterate_ranks(graph, min(stop_after, rounds), materialize=save):

@@ -35,7 +35,7 @@ def word_count_sharded(spark: SparkSession, data_dir: str, shards: int = 4, out_
     counts = W.word_counts(corpus_lines(spark, data_dir), "whitespace").withColumn("shard", W.shard_of(F.col("word"), shards))
     placed = reliable_checkpoint(with_positions_in_groups(counts, "shard", [F.col("word").asc()], "rank_in_shard"))
     (
-        placed.repartition(shards, "shard")
+        placed.repartitionByRange(shards, "shard")
         .sortWithinPartitions("shard", "word")
         .select("shard", tsv_line(F.col("word"), F.col("count").cast("string")).alias("value"))
         .write.partitionBy("shard")

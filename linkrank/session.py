@@ -3,8 +3,8 @@
 Every job that writes (text exports, saved rank state, stream checkpoints,
 lineage cuts) writes below one shared folder. That folder is the session's
 checkpoint directory (``spark.checkpoint.dir``), which on a cluster names a
-shared file system every executor can reach. Only when the session has none
-(a local test run) is a private temporary folder created and registered.
+shared file system every executor can reach. A local session without one gets a
+private temporary folder; any other session is refused.
 """
 
 from __future__ import annotations
@@ -34,6 +34,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="linkrank-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()

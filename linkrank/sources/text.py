@@ -17,13 +17,22 @@ RECORD_SEPARATOR = "\n\n"
 
 
 def read_records(spark: SparkSession, path: str, sep: str = RECORD_SEPARATOR) -> DataFrame:
-    """One row per separator-delimited record: ``record string``."""
+    """One row per separator-delimited record: ``record string``.
+
+    Plain files are split between tasks. If records may begin with a line feed,
+    use compressed files, which are read from their start.
+    """
     return spark.read.text(path, lineSep=sep).withColumnRenamed("value", "record")
 
 
 def write_records(records: DataFrame, path: str, record_col: str = "record", sep: str = RECORD_SEPARATOR) -> None:
-    """Write records joined by the separator (a blank line by default)."""
-    records.select(F.col(record_col).alias("value")).write.text(path, lineSep=sep)
+    """Write records joined by the separator (a blank line by default).
+
+    Files are compressed as a whole, so each is read from its start: a record that
+    begins with a line feed leaves three in a row, and a reader starting among them
+    could not tell where the record begins.
+    """
+    records.select(F.col(record_col).alias("value")).write.text(path, lineSep=sep, compression="gzip")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
