@@ -40,6 +40,7 @@ def map_rows(df: DataFrame, start: Callable[[], Callable[..., Iterable[tuple[Any
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark.sql.pandas.types import to_arrow_schema
 
+        sys.__dict__.pop("_linkrank_kept", None)  # another operator's cache would take this one's memory
         arrow, work = to_arrow_schema(fields), start()
         for batch in batches:
             # A few hundred rows at a time keep long texts from piling up as Python objects.

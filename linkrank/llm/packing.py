@@ -39,7 +39,7 @@ UNITS = 64
 #: Windows' worth of rests that are packed together; bounds a task's memory.
 POOL_WINDOWS = 256
 ID_BYTES = 4
-#: Words whose ids a Python worker remembers.
+#: Words whose ids a Python worker remembers. A session that also joins large tables should allow fewer.
 KNOWN_WORDS = 2_000_000
 
 PACKED = (
@@ -71,17 +71,18 @@ class Piece:
 class WordIds(dict):
     """Ids of each stretch between spaces, encoded in batches."""
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, most: int) -> None:
         import os
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         super().__init__()
+        self.most = most
         self.tokenizer = Tokenizer.from_str(definition)
 
     def learn(self, words: set[str]) -> None:
-        if len(self) > KNOWN_WORDS:
+        if len(self) > self.most:
             self.clear()
         new = list(words.difference(self))
         for word, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
@@ -194,7 +195,11 @@ class Packer:
 
 
 def pack_documents(
-    docs: DataFrame, definition: str, window: int = SEQUENCE_TOKENS, end_id: int = END_OF_DOCUMENT
+    docs: DataFrame,
+    definition: str,
+    window: int = SEQUENCE_TOKENS,
+    end_id: int = END_OF_DOCUMENT,
+    known_words: int = KNOWN_WORDS,
 ) -> DataFrame:
     """Tokenise whole texts and pack them into sequences of ``window`` ids, a power of two of at least 64.
 
@@ -211,7 +216,7 @@ def pack_documents(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = Packer(window)
-        cache = kept_in_worker(("word ids", crc), lambda: WordIds(definition))
+        cache = kept_in_worker(("word ids", crc), lambda: WordIds(definition, known_words))
         numbers = iter(range(TaskContext.get().partitionId() << 33, 1 << 63))
         end = np.array([end_id], "<u4").tobytes()
 
