@@ -20,6 +20,8 @@ from linkrank.session import table_path
 
 #: Share of a text that its language must have for the text to stay.
 LEAST_SHARE = 0.5
+#: Word ids that a worker remembers while packing, beside what is left of earlier stages.
+KNOWN_WORDS = 200_000
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -51,7 +53,7 @@ def without_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def training_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of all documents, packed into sequences of equal length."""
-    return pack_documents(docs, tokenizer_definition("word_bpe_49k.json"))
+    return pack_documents(docs, tokenizer_definition("word_bpe_49k.json"), known_words=KNOWN_WORDS)
 
 
 STAGES = [
