@@ -18,16 +18,14 @@ from linkrank.llm.tables import written
 from linkrank.llm.token_counts import tokenizer_definition
 from linkrank.session import table_path
 
-#: Share of a text that its language must have for the text to stay.
-LEAST_SHARE = 0.5
 #: Word ids that a worker remembers while packing, beside what is left of earlier stages.
 KNOWN_WORDS = 200_000
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without letters and those in which no language has the upper hand."""
+    """Drop documents that have no language, such as those without letters."""
     found = identify(docs, learned_network(docs))
-    rejected = found.where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < LEAST_SHARE))
+    rejected = found.where(F.col("lang_pred") == UNKNOWN)
     return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
