@@ -13,7 +13,7 @@ from linkrank.operators.pagerank import reliable_checkpoint
 from linkrank.operators.sketches import approx_distinct, heavy_hitters
 from linkrank.session import fresh_path
 from linkrank.sources.tables import corpus_lines
-from linkrank.sources.text import pair_line, tsv_line, write_lines
+from linkrank.sources.text import pair_line, read_lines, tsv_line, write_lines
 
 
 def word_count_whitespace(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
@@ -30,6 +30,14 @@ def word_count_space(spark: SparkSession, data_dir: str, out_path: str | None =
     return counts
 
 
+def word_count_of_files(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+    """Occurrences of each single-space token in a folder of text files; writes ``(word,count)`` lines."""
+    lines = read_lines(spark, folder).withColumnRenamed("value", "line")
+    counts = reliable_checkpoint(W.word_counts(lines, "space"))
+    write_lines(counts, out_path or fresh_path(spark, "word-count-files"), pair_line(F.col("word"), F.col("count").cast("string")))
+    return counts
+
+
 def word_count_sharded(spark: SparkSession, data_dir: str, shards: int = 4, out_path: str | None = None) -> DataFrame:
     """Whitespace counts in ``shards`` output files, one per shard, each sorted by word."""
     counts = W.word_counts(corpus_lines(spark, data_dir), "whitespace").withColumn("shard", W.shard_of(F.col("word"), shards))

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkrank.operators.revisions import parse_revisions
+from linkrank.plans.text import word_count_of_files
 from linkrank.sources.snapshot_store import KeyedTable
 from linkrank.sources.text import read_records, write_records
 
@@ -59,3 +60,13 @@ def test_long_records_without_their_lines_parse_fast(spark):
     found = parse_revisions(made).collect()
     assert time.monotonic() - start < 5
     assert [r.rev_id for r in found] == [None, None]
+
+
+def test_word_count_of_a_text_folder(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.txt").write_bytes(b"one  two\rone\n")
+    (tmp_path / "in" / "b.txt").write_bytes(b"two\r\n two")
+    counts = word_count_of_files(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert dict(counts.collect()) == {"one": 2, "two": 3, "": 2}
+    written = [line for file in (tmp_path / "out").glob("part-*") for line in file.read_text().splitlines()]
+    assert sorted(written) == ["(,2)", "(one,2)", "(two,3)"]
