@@ -170,7 +170,9 @@ def write_packages(pages: DataFrame, folder: str) -> DataFrame:
     stored = stored.withColumn("payload", F.when(F.col("first").isNull(), F.col("payload")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        # A few pages at a time become Python objects.
+        parts = (batch.slice(at, 64) for batch in batches for at in range(0, batch.num_rows, 64))
+        records = (row for part in parts for row in zip(*(column.to_pylist() for column in part.columns)))
         first = next(records, None)
         if first is None:
             return
@@ -214,12 +216,12 @@ def read_package(file: BinaryIO, size: int) -> Iterator[dict[str, Any]]:
         yield parse_record(gzip.decompress(record))
 
 
-def read_packages(packages: DataFrame) -> DataFrame:
+def read_packages(packages: DataFrame, payloads: bool = True) -> DataFrame:
     """All records of the packages in column ``path``.
 
     Returns ``page_id, url, payload_bytes, payload_digest, record_type,
     refers_to, payload``; size and digest are those of the full payload, which a
-    revisit itself lacks.
+    revisit itself lacks. Without ``payloads`` that column is null.
     """
 
     def start():
@@ -235,7 +237,7 @@ def read_packages(packages: DataFrame) -> DataFrame:
                             base64.b32decode(record["warc-payload-digest"].removeprefix("sha1:")).hex(),
                             record["warc-type"],
                             page_of(record.get("warc-refers-to")),
-                            record["payload"],
+                            record["payload"] if payloads else None,
                         )
 
         return work
@@ -258,4 +260,4 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every page to archive packages and list what they hold."""
     pages = spark.read.parquet(table_path(data_dir, "pages"))
     packages = write_packages(pages, fresh_path(spark, "web-archive"))
-    return read_packages(packages).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    return read_packages(packages, payloads=False).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
