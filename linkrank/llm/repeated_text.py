@@ -29,6 +29,9 @@ ship_by_value(__name__)
 REPEATED_BYTES = 200
 #: Starts handled at once; texts beyond that are worked through in pieces.
 PIECE_STARTS = 1 << 20
+#: Bytes of text whose runs a task compares before it hands them on.
+SETTLED_BYTES = 1 << 22
+RUN_COLUMNS = ["key", "content", "doc_id", "start", "count", "known", "shared"]
 PLACE = np.uint64((1 << 21) - 1)
 BASE = 0x9E3779B97F4A7C15
 BYTE_VALUES = np.random.default_rng(11).integers(1, 1 << 63, 256, np.uint64)
@@ -92,51 +95,70 @@ def as_bytes(text: str) -> np.ndarray:
     return np.frombuffer(text.encode(), np.uint8)
 
 
-def settle_within(runs: tuple[np.ndarray, ...]) -> tuple[np.ndarray, ...]:
-    """One of each of a text's equal runs, and what all of them cover, as runs whose ``known`` is true.
+def settle_repeated(
+    anchor: np.ndarray, content: np.ndarray, start: np.ndarray, count: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """``key, content, start, count, known, shared`` of what other tasks need to see of these runs.
 
-    Text that goes on repeating itself thereby shrinks to a few rows.
+    Of equal runs one is left, and what all of them cover follows as runs that
+    are ``known`` to recur. Of differing runs with one anchor (then ``shared``)
+    the first is looked up by that anchor, the others by anchor and content. A
+    passage in very many texts thus puts a few rows from each task under one key.
     """
-    anchor, content, start, count = runs
     _, first, which, times = np.unique(content, return_index=True, return_inverse=True, return_counts=True)
-    again = times[which] > 1
-    if not again.any():
-        return *runs, again
-    ends = (start + count)[again]
-    opens = np.r_[True, start[again][1:] != ends[:-1]]
-    starts = start[again][opens]
-    sizes = ends[np.r_[opens[1:], True]] - starts
-    none = np.zeros(len(starts), np.int64)
     first.sort()
-    known = np.r_[np.zeros(len(first), bool), np.ones(len(starts), bool)]
-    # Known runs need no partner; an anchor of their own spreads them over tasks.
+    again = times[which] > 1
+    begins, ends = start[again], (start + count)[again]
+    opens = np.flatnonzero(np.r_[True, begins[1:] != ends[:-1]][: len(ends)])
+    covered = begins[opens]
+    sizes = ends[np.r_[opens, len(ends)][1:] - 1] - covered
+    _, heads, which, times = np.unique(anchor[first], return_index=True, return_inverse=True, return_counts=True)
+    shared = times[which] > 1
+    others = shared.copy()
+    others[heads] = False
+    none = np.zeros(len(covered), np.int64)
     return (
-        np.r_[anchor[first], ~(anchor[again][opens] + starts)],
+        # Known runs need no partner; a key of their own spreads them over tasks.
+        np.r_[np.where(others, anchor[first] ^ content[first], anchor[first]), ~(anchor[again][opens] + covered)],
         np.r_[content[first], none],
-        np.r_[start[first], starts],
+        np.r_[start[first], covered],
         np.r_[count[first], sizes],
-        known,
+        np.r_[np.zeros(len(first), bool), np.ones(len(covered), bool)],
+        np.r_[shared, none > 0],
     )
 
 
+def runs_of_texts(ids: list[int], texts: list[np.ndarray], length: int) -> pa.RecordBatch:
+    """Settled runs of several texts, which are laid end to end with a gap between them."""
+    places = np.cumsum([0, *(len(text) + 1 for text in texts)])
+    found = [find_runs(text, length) for text in texts]
+    shifted = [(anchor, content, start + at, count) for (anchor, content, start, count), at in zip(found, places)]
+    key, content, start, count, known, shared = settle_repeated(*map(np.concatenate, zip(*shifted)))
+    text = np.searchsorted(places, start, "right") - 1
+    columns = (key, content, np.array(ids, np.int64)[text], start - places[text], count.astype(np.int32), known, shared)
+    return pa.RecordBatch.from_arrays([pa.array(column) for column in columns], names=RUN_COLUMNS)
+
+
 def anchored_runs(texts: DataFrame, length: int) -> DataFrame:
-    """``anchor, content, doc_id, start, count, known`` of every run in every text."""
+    """``key, content, doc_id, start, count, known, shared`` of the runs in all texts, settled within each task."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["anchor", "content", "doc_id", "start", "count", "known"]
+        ids, held, size = [], [], 0
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                ids, rows = (column.to_pylist() for column in batch.slice(at, 256).columns)
-                parts = []
-                for doc_id, text in zip(ids, rows):
-                    coded = as_bytes(text)
-                    if len(coded) >= length:
-                        anchor, content, start, count, known = settle_within(find_runs(coded, length))
-                        parts.append((anchor, content, np.full(len(start), doc_id), start, count.astype(np.int32), known))
-                if parts:
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*parts)], names=names)
-
-    return texts.mapInArrow(run, "anchor long, content long, doc_id long, start long, count int, known boolean")
+            for doc_id, text in zip(*batch.columns):
+                coded = as_bytes(text.as_py())
+                if len(coded) < length:
+                    continue
+                ids.append(doc_id.as_py())
+                held.append(coded)
+                size += len(coded)
+                if size >= SETTLED_BYTES:
+                    yield runs_of_texts(ids, held, length)
+                    ids, held, size = [], [], 0
+        if ids:
+            yield runs_of_texts(ids, held, length)
+
+    return texts.mapInArrow(run, "key long, content long, doc_id long, start long, count int, known boolean, shared boolean")
 
 
 def string_hashes(texts: DataFrame, length: int) -> DataFrame:
@@ -161,18 +183,19 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
 
     All columns of ``texts`` go into the join, so a later join of the same table can use its shuffled rows again.
     """
-    same_anchor, same_run = Window.partitionBy("anchor"), Window.partitionBy("anchor", "content")
+    same_key, same_run = Window.partitionBy("key"), Window.partitionBy("key", "content")
     runs = (
         anchored_runs(texts.select("doc_id", "text"), length)
-        .withColumn("of_anchor", F.count("*").over(same_anchor))
-        .where("of_anchor > 1 or known")
+        .withColumn("of_key", F.count("*").over(same_key))
+        .where("of_key > 1 or known or shared")
         .withColumn("of_run", F.count("*").over(same_run))
         .withColumn("first", F.min(F.struct("doc_id", "start")).over(same_run))
+        .withColumn("shared", F.max("shared").over(same_run))
     )
     whole = runs.where("of_run > 1 or known").select("doc_id", "start", "count")
     # One of several equal runs stands for all of them where other runs have the same anchor.
     stands = (F.col("first.doc_id") == F.col("doc_id")) & (F.col("first.start") == F.col("start"))
-    partly = runs.where((F.col("of_anchor") > F.col("of_run")) & stands & ~F.col("known"))
+    partly = runs.where((F.col("shared") | (F.col("of_key") > F.col("of_run"))) & stands & ~F.col("known"))
     partly = partly.groupBy("doc_id").agg(
         F.collect_list(F.struct("start", "count", (F.col("of_run") == 1).alias("asked"))).alias("runs")
     )

@@ -74,7 +74,9 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert found == {i: 10 for i in range(10, 61)} | {i: 100 for i in range(100, 160)}
 
 
-def test_repeated_text_equals_counting_every_string(docs_of, texts):
+@pytest.mark.parametrize("settled_bytes", [repeated_text.SETTLED_BYTES, 3000])
+def test_repeated_text_equals_counting_every_string(docs_of, texts, monkeypatch, settled_bytes):
+    monkeypatch.setattr(repeated_text, "SETTLED_BYTES", settled_bytes)
     coded = [(text or "").encode() for text in texts]
     times = Counter(text[i : i + 200] for text in coded for i in range(len(text) - 199))
     for row in repeated_text.find_repeated(docs_of(texts)).collect():
