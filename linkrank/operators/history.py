@@ -50,13 +50,11 @@ def link_intervals(revs: DataFrame) -> DataFrame:
     )
     linked = previous_values(states, ["title"], [F.col("ts").asc()], ["_links"])
     prev = F.coalesce(F.col("prev__links"), _empty())
-    added = linked.select(
-        F.col("title").alias("src"), F.explode(F.array_except("_links", prev)).alias("dst"), "ts", F.lit(True).alias("is_add")
+    changes = F.concat(
+        F.transform(F.array_except("_links", prev), lambda link: F.struct(link.alias("dst"), F.lit(True).alias("is_add"))),
+        F.transform(F.array_except(prev, "_links"), lambda link: F.struct(link.alias("dst"), F.lit(False).alias("is_add"))),
     )
-    removed = linked.select(
-        F.col("title").alias("src"), F.explode(F.array_except(prev, "_links")).alias("dst"), "ts", F.lit(False).alias("is_add")
-    )
-    events = added.unionByName(removed)
+    events = linked.select(F.col("title").alias("src"), "ts", F.inline(changes))
     paired = previous_values(events, ["src", "dst"], [F.col("ts").desc()], ["ts"], prefix="next_")
     return paired.where("is_add").select(
         "src", "dst", F.col("ts").alias("valid_from"), F.col("next_ts").alias("valid_to")

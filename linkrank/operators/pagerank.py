@@ -105,8 +105,11 @@ class RankGraph:
             *self.keys, "src", "dst", (F.col("rank") * F.col("weight")).alias("share")
         )
 
-    def step(self, ranks: DataFrame, damping: float = DAMPING) -> DataFrame:
-        """One synchronous round."""
+    def step(self, ranks: DataFrame, damping: float = DAMPING, source: str | None = None) -> DataFrame:
+        """One synchronous round; with a ``source``, only that page gets the base share."""
+        base = F.lit(base_term(damping))
+        if source is not None:
+            base = F.when(F.col("title") == source, base).otherwise(0.0)
         sums = (
             self.contributions(ranks)
             .groupBy(*self.keys, "dst")
@@ -117,9 +120,13 @@ class RankGraph:
         return self.vertices.join(sums, [*self.keys, "title"], "left").select(
             *self.keys,
             "title",
-            (F.lit(base_term(damping)) + F.lit(float(damping)) * F.coalesce(F.col("total"), F.lit(0.0))).alias("rank"),
+            (base + F.lit(float(damping)) * F.coalesce(F.col("total"), F.lit(0.0))).alias("rank"),
         )
 
+    def initial_from(self, source: str) -> DataFrame:
+        """1.0 for the ``source`` page, 0 for all others."""
+        return self.vertices.withColumn("rank", F.when(F.col("title") == source, 1.0).otherwise(0.0))
+
     def dangling(self) -> DataFrame:
         """Vertices without out-edges."""
         sources = self.edges.select(*self.keys, F.col("src").alias("title"))
@@ -187,6 +194,23 @@ def pagerank(
     return ranks
 
 
+def pagerank_from(vertices: DataFrame, edges: DataFrame, source: str, rounds: int, checkpoint_every: int = 5) -> DataFrame:
+    """``title, rank``: the part of every page's rank after ``rounds`` rounds that stems from the page ``source``.
+
+    Rounds are linear, so these parts add up to the whole rank over all sources.
+    """
+    check_rounds(rounds)
+    graph = RankGraph(vertices, edges)
+    ranks = graph.initial_from(source)
+    for done in range(1, rounds + 1):
+        ranks = graph.step(ranks, source=source)
+        if done % checkpoint_every == 0 and done < rounds:
+            ranks = reliable_checkpoint(ranks)
+    ranks = reliable_checkpoint(ranks)
+    graph.release()
+    return ranks
+
+
 def ranks_until_converged(
     vertices: DataFrame,
     edges: DataFrame,

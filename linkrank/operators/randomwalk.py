@@ -5,7 +5,7 @@ probability ``d`` along a uniformly chosen out-link and otherwise stops; on a
 page without links it stops. Since the exact ranks are
 ``(1 - d) * sum_k (d M^T)^k 1``, the expected number of visits to a page,
 divided by ``W`` and multiplied by ``1 - d``, is its rank. Surfers are
-independent rows joined to the adjacency table step by step; randomness is a
+independent rows joined to the numbered links step by step; randomness is a
 hash of (surfer, step, seed), so a recomputed partition makes the same moves.
 All surfers run until they stop; none is cut short.
 """
@@ -37,26 +37,27 @@ def random_walk_ranks(
     ``adjacency``: ``title, links`` with a non-empty array for every page that
     has out-links.
     """
-    adj = adjacency.where(F.size("links") > 0).select("title", "links").persist()
+    # One row per link, with the number of links on the page it leads to: a step
+    # joins on page and link number, which spreads the surfers on a popular page.
+    degrees = adjacency.where(F.size("links") > 0).select("title", F.size("links").alias("degree"))
+    numbered = adjacency.select(F.col("title").alias("pos"), F.posexplode("links").alias("link", "title"))
+    links = numbered.join(degrees, "title", "left").toDF("to", "pos", "link", "to_degree").persist()
     current = reliable_checkpoint(
         vertices.select("title")
+        .join(degrees, "title", "left")
         .withColumn("_w", F.explode(F.sequence(F.lit(0), F.lit(walkers - 1))))
-        .select(F.xxhash64("title", "_w", F.lit(seed)).alias("walker"), F.col("title").alias("pos"))
+        .select(F.xxhash64("title", "_w", F.lit(seed)).alias("walker"), F.col("title").alias("pos"), "degree")
     )
     visits = [current.groupBy("pos").agg(F.count(F.lit(1)).alias("n"))]
     step = 0
     while True:
         step += 1
         moved = (
-            current.join(adj, current.pos == adj.title)
+            current.where(F.col("degree").isNotNull())
             .where(_uniform("walker", F.lit(step), F.lit(seed), F.lit(0)) < F.lit(float(damping)))
-            .select(
-                "walker",
-                F.element_at(
-                    "links",
-                    (F.floor(_uniform("walker", F.lit(step), F.lit(seed), F.lit(1)) * F.size("links")) + 1).cast("int"),
-                ).alias("pos"),
-            )
+            .withColumn("link", F.floor(_uniform("walker", F.lit(step), F.lit(seed), F.lit(1)) * F.col("degree")).cast("int"))
+            .join(links, ["pos", "link"])
+            .select("walker", F.col("to").alias("pos"), F.col("to_degree").alias("degree"))
         )
         current = reliable_checkpoint(moved)
         if current.isEmpty():
@@ -71,7 +72,7 @@ def random_walk_ranks(
     for v in visits[1:]:
         total = total.unionByName(v)
     counts = total.groupBy(F.col("pos").alias("title")).agg(F.sum("n").alias("visits"))
-    adj.unpersist()
+    links.unpersist()
     return vertices.select("title").join(counts, "title", "left").select(
         "title",
         (F.lit(base_term(damping)) * F.coalesce("visits", F.lit(0)) / F.lit(float(walkers))).alias("rank"),

@@ -145,11 +145,22 @@ def latest_revision(revs: DataFrame, cutoff: Column) -> DataFrame:
     return newest_by_title(revisions_until(revs, cutoff))
 
 
-def _tied_newest(revs: DataFrame) -> DataFrame:
-    """Rows whose ts equals their title's greatest ts (rows with NULL ts ignored)."""
-    timed = revs.where(F.col("ts").isNotNull())
-    newest = timed.groupBy("title").agg(F.max("ts").alias("ts"))
-    return timed.join(newest, ["title", "ts"], "left_semi")
+def record_id(record: Column) -> Column:
+    """Strong hash that stands for a record's text, so the text itself is never shuffled."""
+    return F.unhex(F.sha2(record, 256))
+
+
+def tied_newest(revs_with_record: DataFrame, value: str) -> DataFrame:
+    """Per title ``title, ts, tied``: greatest ts and the distinct records that have it, each with its ``value``.
+
+    Revisions without a ts are ignored. They are first gathered by title and ts,
+    so a page with a huge history is spread by its times; one scan is enough.
+    """
+    record = F.struct(record_id(F.col("record")).alias("record"), F.col(value))
+    timed = revs_with_record.where(F.col("ts").isNotNull()).select("title", "ts", record.alias("_r"))
+    by_time = timed.groupBy("title", "ts").agg(F.collect_set("_r").alias("tied"))
+    newest = by_time.groupBy("title").agg(F.max(F.struct("ts", "tied")).alias("_w"))
+    return newest.select("title", "_w.ts", "_w.tied")
 
 
 def latest_revision_merged(revs_with_record: DataFrame, cutoff: Column) -> DataFrame:
@@ -158,28 +169,19 @@ def latest_revision_merged(revs_with_record: DataFrame, cutoff: Column) -> DataF
     Input needs ``record``. Output: ``title, ts, n_revisions, links`` with links
     the sorted distinct union of the tied revisions' links.
     """
-    timed = revs_with_record.where(F.col("ts").isNotNull() & (F.col("ts") <= cutoff))
-    tied = _tied_newest(timed)
-    per_record = tied.groupBy("title", "ts", "record").agg(F.first("links").alias("links"))
-    return per_record.groupBy("title", "ts").agg(
-        F.count(F.lit(1)).alias("n_revisions"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("links")))).alias("links"),
+    tied = tied_newest(revs_with_record.where(F.col("ts") <= cutoff), "links")
+    return tied.select(
+        "title",
+        "ts",
+        F.size("tied").cast("bigint").alias("n_revisions"),
+        F.array_sort(F.array_distinct(F.flatten("tied.links"))).alias("links"),
     )
 
 
-def merged_link_occurrences(revs_with_record: DataFrame, cutoff: Column) -> DataFrame:
-    """Tied newest revisions (identical records once) with every link occurrence kept.
-
-    Output ``title, dst, occurrences``: how often each link appears in the
-    concatenated link lists of the title's tied newest revisions.
-    """
-    timed = revs_with_record.where(F.col("ts").isNotNull() & (F.col("ts") <= cutoff))
-    tied = _tied_newest(timed).dropDuplicates(["title", "record"])
-    return (
-        tied.select("title", F.explode("links").alias("dst"))
-        .groupBy("title", "dst")
-        .agg(F.count(F.lit(1)).alias("occurrences"))
-    )
+def link_occurrences(tied: DataFrame) -> DataFrame:
+    """``title, dst, occurrences``: how often each link appears in the link lists of a title's tied revisions."""
+    links = tied.select("title", F.explode(F.flatten("tied.links")).alias("dst"))
+    return links.groupBy("title", "dst").agg(F.count(F.lit(1)).alias("occurrences"))
 
 
 def last_edit_time(revs: DataFrame) -> DataFrame:
@@ -189,18 +191,21 @@ def last_edit_time(revs: DataFrame) -> DataFrame:
 
 def newest_ties(revs_with_record: DataFrame) -> DataFrame:
     """Titles whose greatest ts is shared by two or more distinct records."""
-    tied = _tied_newest(revs_with_record)
-    per_record = tied.groupBy("title", "ts", "record").agg(F.first("rev_id").alias("rev_id"))
     return (
-        per_record.groupBy("title", "ts")
-        .agg(F.count(F.lit(1)).alias("tied"), F.array_sort(F.collect_list("rev_id")).alias("rev_ids"))
-        .where(F.col("tied") >= 2)
+        tied_newest(revs_with_record, "rev_id")
+        .where(F.size("tied") >= 2)
+        .select(
+            "title",
+            "ts",
+            F.size("tied").cast("bigint").alias("tied"),
+            F.array_sort(F.filter("tied.rev_id", lambda rev_id: rev_id.isNotNull())).alias("rev_ids"),
+        )
     )
 
 
 def distinct_records(revs_with_record: DataFrame) -> DataFrame:
-    """One row per distinct record text."""
-    return revs_with_record.dropDuplicates(["record"])
+    """One row per distinct record text; ``record`` becomes its hash."""
+    return revs_with_record.withColumn("record", record_id(F.col("record"))).dropDuplicates(["record"])
 
 
 def revision_counts(revs_with_record: DataFrame) -> DataFrame:

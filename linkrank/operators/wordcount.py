@@ -38,3 +38,16 @@ def merge_counts(stored: DataFrame, batch: DataFrame) -> DataFrame:
 def shard_of(word, shards: int = 4):
     """Fixed shard number ``0 .. shards-1`` of a word (a hash of the word alone)."""
     return F.pmod(F.xxhash64(word), F.lit(shards)).cast("int")
+
+
+def word_index(lines: DataFrame) -> DataFrame:
+    """``word, source, occurrences, lines``: where each whitespace token occurs; ``lines`` ascend.
+
+    Rows equal in ``source`` and ``line_no`` count once.
+    """
+    words = lines.dropDuplicates(["source", "line_no"]).select(
+        "source", "line_no", F.explode(tokens(F.col("line"), "whitespace")).alias("word")
+    )
+    return words.groupBy("word", "source").agg(
+        F.count(F.lit(1)).alias("occurrences"), F.array_sort(F.collect_set("line_no")).alias("lines")
+    )

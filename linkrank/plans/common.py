@@ -25,6 +25,8 @@ from linkrank.sources.tables import revision_log
 
 DEFAULT_CUTOFF = "2006-07-01T00:00:00Z"
 DEFAULT_ROUNDS = 10
+#: Page on which readers enter the wiki.
+PORTAL_PAGE = "Aldermere_Portal"
 
 
 def cutoff_literal(cutoff: str) -> Column:
@@ -71,9 +73,9 @@ def multigraph_of(records: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> tuple[Dat
     """Second-profile graph keeping every link occurrence: ``weight = occurrences / total occurrences``."""
     at = cutoff_literal(cutoff)
     valid = R.valid_revisions(R.parse_revisions(records, keep_record=True), keep_record=True, unreadable_time="drop")
-    revs = reliable_checkpoint(valid.where(F.col("ts") <= at))
-    vertices = revs.select("title").distinct()
-    occurrences = R.merged_link_occurrences(revs, at)
+    tied = reliable_checkpoint(R.tied_newest(valid.where(F.col("ts") <= at), "links"))
+    vertices = tied.select("title")
+    occurrences = R.link_occurrences(tied)
     totals = occurrences.groupBy("title").agg(F.sum("occurrences").alias("_total"))
     edges = occurrences.join(totals, "title").select(
         F.col("title").alias("src"), "dst", (F.col("occurrences") / F.col("_total")).alias("weight")

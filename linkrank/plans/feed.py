@@ -13,8 +13,9 @@ from linkrank.plans.common import DEFAULT_ROUNDS, default_graph, valid_log
 from linkrank.plans.ranking import rounds_sql
 from linkrank.plans.revisions import PARSED_REVISIONS_CTE
 from linkrank.session import fresh_path
+from linkrank.sources.revision_archive import RevisionArchive
 from linkrank.sources.snapshot_store import SnapshotStore
-from linkrank.sources.tables import revision_feed
+from linkrank.sources.tables import revision_feed, revision_log
 
 
 def feed_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +63,22 @@ def snapshot_merge_from_feed(spark: SparkSession, data_dir: str, base_path: str
     return merged_snapshot(spark, data_dir, base_path).read()
 
 
+def revision_archive(spark: SparkSession, data_dir: str, base_path: str | None = None) -> DataFrame:
+    """One clean history of the log and the feed, stored by month: later jobs need not parse text.
+
+    Log records and feed events that can't be used are set aside beside it, with reasons.
+    """
+    base = base_path or fresh_path(spark, "revision-archive")
+    archive = RevisionArchive(spark, f"{base}/revisions")
+    archive.create(valid_log(spark, data_dir))
+    events = FD.dedupe_feed(revision_feed(spark, data_dir))
+    archive.add(FD.usable_updates(events))
+    rejected = R.quarantine_records(revision_log(spark, data_dir)).where(F.col("reason") != "bad_time")
+    rejected.write.parquet(f"{base}/rejected_records")
+    FD.feed_rejections(events).write.parquet(f"{base}/rejected_events")
+    return archive.read()
+
+
 def rank_current_graph(spark: SparkSession, data_dir: str, rounds: int = DEFAULT_ROUNDS, base_path: str | None = None) -> DataFrame:
     """Default-profile ranks of the current graph (archived log plus newer feed)."""
     snapshot = merged_snapshot(spark, data_dir, base_path).read()
@@ -102,6 +119,13 @@ ranked AS (
   FROM candidates)
 SELECT title, rev_id, ts, links, origin FROM ranked WHERE n = 1"""
 
+REVISION_ARCHIVE_SQL = f"""WITH {PARSED_REVISIONS_CTE}, {_DEDUPED_CTE}
+SELECT *, CAST(date_trunc('month', timezone('UTC', ts)) AS DATE) AS month FROM (
+  SELECT title, rev_id, ts, links FROM valid
+  UNION
+  SELECT title, rev_id, rev_ts, list_filter(links, lambda x: x <> '')
+  FROM deduped WHERE title IS NOT NULL AND title <> '' AND links IS NOT NULL)"""
+
 # Default-profile ranks of the log snapshot with the feed upserted.
 RANK_CURRENT_GRAPH_SQL = f"""WITH current AS ({SNAPSHOT_MERGE_FROM_FEED_SQL}),
 edges AS (

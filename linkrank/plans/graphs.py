@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkrank.functions.caseless import caseless_form
 from linkrank.functions.text import pack_links, unpack_links
 from linkrank.operators import graph as G
+from linkrank.operators import paths
 from linkrank.operators import revisions as R
 from linkrank.operators.pagerank import reliable_checkpoint
-from linkrank.plans.common import DEFAULT_CUTOFF, cutoff_literal, snapshot_at, valid_log
+from linkrank.plans.common import DEFAULT_CUTOFF, PORTAL_PAGE, cutoff_literal, snapshot_at, valid_log
 from linkrank.plans.revisions import PARSED_REVISIONS_CTE
 
 
@@ -52,6 +54,23 @@ def link_only_pages(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CU
     return G.link_only_pages(snap, G.link_edges(snap))
 
 
+def click_distances(
+    spark: SparkSession, data_dir: str, start: str = PORTAL_PAGE, cutoff: str = DEFAULT_CUTOFF
+) -> DataFrame:
+    """Fewest clicks from the portal page to every page: how deep pages lie, and which ones readers can't reach."""
+    snap = snapshot_at(spark, data_dir, cutoff)
+    edges = G.link_edges(snap)
+    return paths.click_distances(G.graph_vertices(snap, edges), edges, start)
+
+
+def missing_link_suggestions(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """Missing pages whose title differs from an existing one only by letter case or Unicode form, with that page."""
+    snap = snapshot_at(spark, data_dir, cutoff)
+    missing = G.link_only_pages(snap, G.link_edges(snap)).withColumn("_form", caseless_form(F.col("title")))
+    existing = snap.select(F.col("title").alias("suggestion"), caseless_form(F.col("title")).alias("_form"))
+    return missing.join(existing, "_form").select(F.col("title").alias("missing_title"), "suggestion", "in_links")
+
+
 def links_text_roundtrip(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Pack each adjacency list to comma-joined text and flag lists that do not unpack intact."""
     adj = G.adjacency(snapshot_at(spark, data_dir, cutoff))
@@ -62,7 +81,8 @@ def links_text_roundtrip(spark: SparkSession, data_dir: str, cutoff: str = DEFAU
 def graph_summary_at_cutoff(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """One-row profile: revisions, pages, ties, vertices, edges, missing pages, dangling pages, self and repeated links."""
     at = cutoff_literal(cutoff)
-    revs = reliable_checkpoint(R.revisions_until(valid_log(spark, data_dir, keep_record=True), at))
+    until = R.revisions_until(valid_log(spark, data_dir, keep_record=True), at)
+    revs = reliable_checkpoint(until.withColumn("record", R.record_id(F.col("record"))))
     snap = reliable_checkpoint(R.newest_by_title(revs.drop("record")))
     edges = G.link_edges(snap)
     vertices = G.graph_vertices(snap, edges)

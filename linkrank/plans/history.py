@@ -30,7 +30,7 @@ def revision_link_diffs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def link_history_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maximal validity periods of every link over the whole log."""
-    return H.link_intervals(_timed_distinct(spark, data_dir))
+    return H.link_intervals(valid_log(spark, data_dir).where(F.col("ts").isNotNull()))
 
 
 def _points(spark: SparkSession, data_dir: str, ids: list[int] | None = None) -> list[tuple[int, str]]:
@@ -84,6 +84,17 @@ def rank_history_by_snapshot(spark: SparkSession, data_dir: str, rounds: int = D
     return _ranks_by_point(spark, data_dir, _points(spark, data_dir), rounds).select("point_id", "title", "rank")
 
 
+def rank_history_links(spark: SparkSession, data_dir: str, rounds: int = DEFAULT_ROUNDS) -> DataFrame:
+    """Rank and link list of every page at every snapshot instant, to follow pages from snapshot to snapshot."""
+    points = _points(spark, data_dir)
+    snaps = _snapshots(spark, data_dir, points)
+    edges = G.weighted_edges(snaps, ["point_id"])
+    ranks = pagerank(G.graph_vertices(snaps, edges, ["point_id"]), edges, rounds, keys=["point_id"])
+    linked = ranks.join(G.adjacency(snaps, ["point_id"]), ["point_id", "title"], "left")
+    links = F.coalesce("links", F.array().cast("array<string>")).alias("links")
+    return linked.join(S.points_table(snaps, points), "point_id").select("point_id", "cutoff_ts", "title", "rank", links)
+
+
 def link_changes_between_snapshots(
     spark: SparkSession, data_dir: str, earlier: int = EARLIER_POINT, later: int = LATER_POINT
 ) -> DataFrame:

@@ -13,6 +13,7 @@ from linkrank.operators.ordering import with_positions
 from linkrank.plans.common import (
     DEFAULT_CUTOFF,
     DEFAULT_ROUNDS,
+    PORTAL_PAGE,
     cutoff_literal,
     default_graph,
     existing_graph,
@@ -143,6 +144,18 @@ def approx_rank_quantiles(
     ).select(F.col("p.q").alias("q"), F.col("p.rank_at_q").alias("rank_at_q"))
 
 
+def rank_from_page(
+    spark: SparkSession,
+    data_dir: str,
+    source: str = PORTAL_PAGE,
+    cutoff: str = DEFAULT_CUTOFF,
+    rounds: int = DEFAULT_ROUNDS,
+) -> DataFrame:
+    """How much of every page's rank stems from one page: the pages most closely related to it have the most."""
+    vertices, edges = default_graph(snapshot_at(spark, data_dir, cutoff))
+    return PR.pagerank_from(vertices, edges, source, rounds).withColumnRenamed("rank", "from_source")
+
+
 def rank_mass_by_round(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF, rounds: int = DEFAULT_ROUNDS) -> DataFrame:
     """Total rank after each round, and the rank lost that round through pages without links."""
     vertices, edges = default_graph(snapshot_at(spark, data_dir, cutoff))

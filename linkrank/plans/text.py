@@ -62,6 +62,16 @@ def tokenize_space(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.token_table(corpus_lines(spark, data_dir), "space")
 
 
+def corpus_word_index(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Files in which each whitespace token occurs, with line numbers and occurrences.
+
+    Written as a table in word order, so that looking a word up reads few files of it.
+    """
+    path = out_path or fresh_path(spark, "word-index")
+    W.word_index(corpus_lines(spark, data_dir)).orderBy("word", "source").write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def tokenizer_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines whose single-space and whitespace token lists differ."""
     lines = corpus_lines(spark, data_dir).select(
@@ -116,6 +126,12 @@ def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB) over a view named corpus_lines.
+CORPUS_WORD_INDEX_SQL = r"""
+SELECT word, source, count(*) AS occurrences, list_sort(list(DISTINCT line_no)) AS lines FROM (
+  SELECT source, line_no, unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS word
+  FROM (SELECT DISTINCT source, line_no, line FROM corpus_lines))
+GROUP BY word, source"""
+
 WORD_COUNT_WHITESPACE_SQL = r"""
 SELECT word, count(*) AS count FROM (
   SELECT unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS word FROM corpus_lines)

@@ -50,6 +50,8 @@ CASES = [
     (state.rank_table_from_state, state.RANK_TABLE_FROM_STATE_SQL),
     (text.tokenize_space, text.TOKENIZE_SPACE_SQL),
     (text.tokenizer_disagreements, text.TOKENIZER_DISAGREEMENTS_SQL),
+    (text.corpus_word_index, text.CORPUS_WORD_INDEX_SQL),
+    (feed.revision_archive, feed.REVISION_ARCHIVE_SQL),
 ]
 
 
