@@ -4,8 +4,11 @@ Two small collections of hashes are computed for each shingle set, each from a
 few minhashes. A table key joins one hash of either collection, so ``n`` hashes
 a side give ``n * n`` tables. Sets that meet in a table are compared with that
 table's least member and with their neighbours in the order of further
-minhashes. The number of comparisons thus grows with the number of sets, not
-with the square of a table entry's size. Equal sets count as one throughout.
+minhashes, which ties most groups together in few comparisons. Where a table
+entry still holds several groups, its sets are compared across groups if their
+rarest shingles leave room for enough common ones. That rules out no similar
+pair, but nearly all pairs that only share a template. Equal sets count as one
+throughout.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkrank.llm.batches import map_rows, read_texts
@@ -121,15 +124,79 @@ def neighbours(members: DataFrame) -> DataFrame:
     return placed.select("key", "node").mapInArrow(run, "a long, b long")
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Those pairs of documents whose full shingle sets are similar enough."""
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+def full_sets(docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
+    """``node, shingles``: the sorted hashes of each document named in ``nodes``, as bytes."""
 
     def start():
         shingler = Shingler(words)
         return lambda ids, texts: ((i, shingler(text).tobytes()) for i, text in zip(ids, texts))
 
-    sets = written(map_rows(rows_of(docs, nodes).select("doc_id", "text"), start, "node long, shingles binary"), "sets")
+    chosen = rows_of(docs, nodes.select(F.col("node").alias("doc_id")).distinct())
+    return map_rows(chosen.select("doc_id", "text"), start, "node long, shingles binary")
+
+
+def single_shingles(sets: DataFrame) -> DataFrame:
+    """``node, component, size, shingle``: a row for each shingle of ``node, component, shingles``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["node", "component", "size", "shingle"]
+        for batch in batches:
+            for at in range(0, batch.num_rows, 64):
+                node, component, shingles = batch.slice(at, 64).columns
+                held = shingles.to_pylist()
+                size = np.array([len(one) // 8 for one in held])
+                rows = [np.repeat(column, size) for column in (node.to_numpy(), component.to_numpy(), size)]
+                rows.append(np.frombuffer(b"".join(held), np.int64))
+                yield pa.RecordBatch.from_arrays([pa.array(column) for column in rows], names=names)
+
+    chosen = sets.select("node", "component", "shingles")
+    return chosen.mapInArrow(run, "node long, component long, size long, shingle long")
+
+
+def pairs_across_groups(members: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``a, b``: all pairs that can be similar among the sets of entries that hold several groups.
+
+    Shingles are put in one order, rarest first. Similar sets have a first common
+    shingle in it, and at least as many shingles from there on as they must
+    share. So the smaller set is only looked up by its first few shingles, and
+    the larger one by somewhat more. Sets of the same group aren't paired again:
+    those of the largest group under a shingle only meet the others.
+    """
+    named = members.select("key", "node").join(groups, "node", "left")
+    named = named.select("key", "node", F.coalesce("component", "node").alias("component"))
+    several = named.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    nodes = named.join(several.select("key"), "key").select("node", "component").distinct()
+    single = written(single_shingles(sets.join(nodes, "node")), "shingles")
+    # A shingle that only one set has comes before all others and pairs nothing.
+    times = single.groupBy("shingle").agg(F.count("*").alias("times")).where("times > 1")
+    order = Window.partitionBy("node").orderBy(F.desc("times"), F.desc("shingle"))
+    placed = single.join(times, "shingle").withColumn("left", F.row_number().over(order))
+    first = written(placed.where(F.col("left") * 100 >= F.col("size") * percent).drop("times"), "first-shingles")
+    of_group = first.groupBy("shingle", "component").agg(F.count("*").alias("sets"))
+    largest = of_group.groupBy("shingle").agg(
+        F.max(F.struct("sets", "component"))["component"].alias("largest"), F.count("*").alias("groups")
+    )
+    first = first.join(largest.where("groups > 1").drop("groups"), "shingle")
+    in_largest = F.col("component") == F.col("largest")
+    columns = ["node", "component", "size", "left"]
+    smaller = first.where(F.col("left") * (100 + percent) >= F.col("size") * 2 * percent).select(
+        "shingle", in_largest.cast("int").alias("meets"), *(F.col(name).alias(f"{name}_a") for name in columns)
+    )
+    larger = first.select(
+        "shingle",
+        F.explode(F.when(in_largest, F.array(F.lit(0))).otherwise(F.array(F.lit(0), F.lit(1)))).alias("meets"),
+        *(F.col(name).alias(f"{name}_b") for name in columns),
+    )
+    met = smaller.join(larger, ["shingle", "meets"]).where(
+        (F.col("component_a") != F.col("component_b"))
+        & (F.struct("size_a", "node_a") < F.struct(F.col("size_b").alias("size_a"), F.col("node_b").alias("node_a")))
+        & (F.least("left_a", "left_b") * (100 + percent) >= (F.col("size_a") + F.col("size_b")) * percent)
+    )
+    return met.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+
+
+def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those pairs of documents whose full shingle sets are similar enough."""
     joined = pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
 
     def compare():
@@ -177,7 +244,10 @@ def near_duplicate_groups(
         .join(sizes.toDF("b", "size_b"), "b")
         .where(F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent)
     )
-    links = confirmed(written(close.select("a", "b"), "pairs"), docs, words, percent)
+    full = written(full_sets(docs, members, words), "sets")
+    groups = connected_components(confirmed(written(close.select("a", "b"), "pairs"), full, percent))
+    across = written(pairs_across_groups(members, groups, full, percent), "pairs")
+    links = groups.toDF("a", "b").union(confirmed(across, full, percent))
     groups = connected_components(links).withColumnRenamed("node", "leader")
     named = sets.join(groups, F.col("node") == F.col("leader"), "left").select(
         "set_id", F.coalesce("component", "node").alias("component")

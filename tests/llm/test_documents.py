@@ -68,6 +68,16 @@ def test_near_duplicates_equal_comparing_all_pairs(docs_of, texts):
     }
 
 
+def test_near_duplicates_within_a_template(docs_of):
+    """All texts share three quarters of their words, which doesn't link them; some have a closer copy far behind."""
+    template = [f"t{i}" for i in range(86)]
+    own = [[f"own{i}-{j}" for j in range(14)] for i in range(2000)]
+    copies = [[*own[7 * i][:4], *(f"copy{i}-{j}" for j in range(10))] for i in range(200)]
+    docs = docs_of([" ".join([*template, *rest]) for rest in [*own, *copies]])
+    found = near_duplicates.near_duplicate_groups(docs, words=1).where("NOT kept").collect()
+    assert {(r.component_id, r.doc_id) for r in found} == {(7 * i, 2000 + i) for i in range(200)}
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(10, 60)] + [(100, i) for i in range(101, 160)] + [(5, 5), (None, 7)]
     found = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())
