@@ -122,6 +122,15 @@ def test_fingerprints(spark):
     assert abs(half.near_edited - 0.5) < 0.05 and (empty.n_chars, empty.fingerprint, empty.near_edited) == (0, "", 1)
 
 
+def test_short_texts_have_fingerprints_of_their_own(spark):
+    short = [" ".join(f"w{i}x{j}" for j in range(1 + i % 12)) for i in range(60)]
+    rows = [(i, text, f"{text} more", short[i - 1]) for i, text in enumerate(short)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, edited string, next_text string")
+    found = fingerprints.compare_versions(frame).collect()
+    assert len({r.fingerprint for r in found} - {""}) == len(short)
+    assert all(r.near_edited < 1 and r.near_next == 0 for r in found)
+
+
 def test_classifiers_learn_and_take_odd_texts(docs_of):
     rng = random.Random(2)
     good = [words(rng, 60) for _ in range(80)]
