@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.llm.contamination import find_passages
-from linkrank.llm.language import UNKNOWN, identify, learned_network
+from linkrank.llm.language import UNKNOWN, identify, learned_network, least_clean_score
 from linkrank.llm.near_duplicates import near_duplicate_groups
 from linkrank.llm.packing import pack_documents
 from linkrank.llm.repeated_text import cut_repeated
@@ -23,9 +23,15 @@ KNOWN_WORDS = 200_000
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that have no language, such as those without letters."""
-    found = identify(docs, learned_network(docs))
-    rejected = found.where(F.col("lang_pred") == UNKNOWN)
+    """Drop documents without letters and those that resemble no known language as much as labelled ones do.
+
+    All stay if no language is known to learn from.
+    """
+    net = learned_network(docs)
+    if net is None:
+        return docs
+    found = written(identify(docs, net), "languages")
+    rejected = found.where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < least_clean_score(docs, found)))
     return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 

@@ -25,6 +25,8 @@ ship_by_value(__name__)
 TRAINING_ROWS = 3000
 FOLDS, HELD_OUT = 3, 1
 UNKNOWN = "und"
+#: Share of labelled documents that may score below what counts as clean.
+BELOW_CLEAN = 1e-4
 WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 8
@@ -177,6 +179,13 @@ def learned_network(docs: DataFrame) -> Network | None:
     return fit(sample_of_texts(known, docs, "lang", TRAINING_ROWS))
 
 
+def least_clean_score(docs: DataFrame, found: DataFrame) -> float:
+    """The score that nearly all labelled documents of the held-out fold reach; 0 if there are none."""
+    labelled = docs.where(F.col("lang").isNotNull() & (bucket("doc_id", FOLDS) == HELD_OUT)).select("doc_id").distinct()
+    scores = found.where(F.col("lang_pred") != UNKNOWN).join(labelled, "doc_id")
+    return scores.agg(F.percentile_approx("score", BELOW_CLEAN, 1_000_000)).first()[0] or 0.0
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every document, learned from the known languages outside the held-out fold."""
     docs = spark.read.parquet(table_path(data_dir, "documents"))

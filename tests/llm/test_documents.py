@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from linkrank.llm import contamination, fingerprints, language, near_duplicates, packing, quality, repeated_text
 from linkrank.llm.components import connected_components
 from linkrank.llm.token_counts import count_tokens, tokenizer_definition
@@ -145,6 +146,20 @@ def test_classifiers_learn_and_take_odd_texts(docs_of):
     assert {r.lang_pred for r in language.identify(docs_of(ODD), language.fit([])).collect()} == {"und"}
 
 
+def test_texts_of_no_known_language_are_dropped(spark):
+    """Two made-up languages with letters of their own; the last texts are half one and half the other."""
+    rng = random.Random(6)
+    low = [words(rng, 120)[:512] for _ in range(70)]
+    high = [text.translate(str.maketrans("abcdefgh", "qrstuvwx")) for text in low]
+    mixed = [one[:256] + other[256:] for one, other in zip(low[:10], high[:10])]
+    rows = [(text, "low") for text in low] + [(text, "high") for text in high] + [(text, None) for text in [*mixed, "..."]]
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()}
+    assert kept == set(range(140))
+    unlabelled = docs.where("lang IS NULL")
+    assert corpus_pipeline.known_language(spark, unlabelled, "").count() == 11
+
+
 def test_empty_tables(docs_of):
     empty, definition = docs_of(["x"]).limit(0), tokenizer_definition("word_bpe_49k.json")
     assert count_tokens(empty, definition).count() == packing.pack_documents(empty, definition).count() == 0
