@@ -62,11 +62,11 @@ def plain_alignment(texts, folder):
     best = defaultdict(int)
     for (_, j), n in times.items():
         best[j] = max(best[j], n)
-    return [
-        (n_a, n_b, n_groups, len(links), sum(times[l] == best[l[1]] for l in links), sum(times[l] for l in links), groups)
-        if row else (0, 0, 0, 0, 0, 0, "")
-        for row in rows for n_a, n_b, n_groups, links, groups in [row or (0, 0, 0, [], "")]
-    ]
+    expected = []
+    for n_a, n_b, n_groups, links, groups in (row or (0, 0, 0, [], "") for row in rows):
+        n_best, total = sum(times[link] == best[link[1]] for link in links), sum(times[link] for link in links)
+        expected.append((n_a, n_b, n_groups, len(links), n_best, total, groups))
+    return expected
 
 
 @pytest.fixture(scope="module")
