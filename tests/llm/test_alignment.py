@@ -10,8 +10,8 @@ from tokenizers import Tokenizer
 from linkrank.llm import token_alignment
 from linkrank.llm.batches import read_texts
 
-ODD = [None, "", " ", "  two  spaces\n\n  and lines \n", "one", "<|endoftext|> is text", "low ▁ line", "<0x41> <s>", "aaaa" * 900,
-       "é漢字😀 " * 90, "tab\t\tx \t y", "é a b \x00\x1c c", " lead", "trail ", "\r\n{\r", "it's I'LL don't", "one"]
+ODD = [None, "", " ", "  two  spaces\n\n  and lines \n", "one", "<|endoftext|> is text", "low ▁ line", "<0x41> <s>"]
+ODD += ["aaaa" * 900, "é漢字😀 " * 90, "tab\t\tx \t y", "é a b \x00\x1c c", " lead", "trail ", "\r\n{\r", "it's I'LL don't", "one"]
 
 
 def plain_alignment(texts, folder):
