@@ -22,6 +22,15 @@ from linkrank.session import table_path
 KNOWN_WORDS = 200_000
 
 
+def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Those ``docs`` whose ``doc_id`` isn't in ``dropped``.
+
+    The ids are stored first, so their size is known when the join is planned:
+    few ids go to the texts, and only very many make the texts move.
+    """
+    return docs.join(written(dropped.select("doc_id").distinct(), "dropped"), "doc_id", "left_anti").select(docs.columns)
+
+
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without letters and those that resemble no known language as much as labelled ones do.
 
@@ -32,13 +41,12 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
         return docs
     found = written(identify(docs, net), "languages")
     rejected = found.where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < least_clean_score(docs, found)))
-    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return without(docs, rejected)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the least id of each group of near-duplicates."""
-    kept = near_duplicate_groups(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    return without(docs, near_duplicate_groups(docs).where("NOT kept"))
 
 
 def without_repeated_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -51,8 +59,7 @@ def without_repeated_text(spark: SparkSession, docs: DataFrame, data_dir: str) -
 def without_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold passages of test questions or answers."""
     benchmark = spark.read.parquet(table_path(data_dir, "benchmark"))
-    leaks = find_passages(docs, benchmark).where(F.size("hit_spans") > 0)
-    return docs.join(leaks.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return without(docs, find_passages(docs, benchmark).where(F.size("hit_spans") > 0))
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
