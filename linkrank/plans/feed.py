@@ -47,10 +47,10 @@ def log_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.newest_by_title(valid_log(spark, data_dir)).withColumn("origin", F.lit("log"))
 
 
-def merged_snapshot(spark: SparkSession, data_dir: str, base_path: str | None = None, buckets: int = 16) -> SnapshotStore:
+def merged_snapshot(spark: SparkSession, data_dir: str, base_path: str | None = None) -> SnapshotStore:
     """Store the log snapshot, set aside unusable feed events, and upsert the usable ones by title."""
     base = base_path or fresh_path(spark, "snapshot")
-    store = SnapshotStore(spark, f"{base}/snapshot", buckets)
+    store = SnapshotStore(spark, f"{base}/snapshot")
     store.create(log_snapshot(spark, data_dir))
     events = FD.dedupe_feed(revision_feed(spark, data_dir))
     FD.feed_rejections(events).write.parquet(f"{base}/rejected_events")

@@ -9,10 +9,11 @@ from linkrank.operators.revisions import parse_revisions
 from linkrank.plans.text import word_count_of_files
 from linkrank.sources.snapshot_store import KeyedTable
 from linkrank.sources.text import read_records, write_records
+from linkrank.streaming import feed
 
 
 def table(spark, path):
-    return KeyedTable(spark, str(path), "title string, events bigint", ["title"], buckets=4)
+    return KeyedTable(spark, str(path), "title string, events bigint", ["title"])
 
 
 def rows(df):
@@ -27,18 +28,38 @@ def test_upsert_replaces_a_null_key(spark, tmp_path):
     assert rows(store.read()) == [("a", 2), (None, 2)]
 
 
-def test_stop_before_the_switch_keeps_the_old_rows(spark, tmp_path, monkeypatch):
+def test_a_stop_while_writing_changes_nothing(spark, tmp_path, monkeypatch):
     store = table(spark, tmp_path / "t")
     store.create(spark.createDataFrame([(str(i), i) for i in range(20)], store.schema))
     before = rows(store.read())
-    monkeypatch.setattr(spark, "createDataFrame", lambda *_: (_ for _ in ()).throw(RuntimeError("stopped")))
     update = spark.range(20).select(F.col("id").cast("string").alias("title"), F.lit(9).cast("bigint").alias("events"))
-    with pytest.raises(RuntimeError, match="stopped"):
-        store.upsert(update)
-    monkeypatch.undo()
+    with pytest.raises(Exception, match="stopped"):
+        store.upsert(update.withColumn("events", F.when(F.col("title") == "7", F.raise_error(F.lit("stopped"))).otherwise(1)))
+    # As left by a stop after the rows were written but before the folder was complete.
+    update.write.parquet(str(tmp_path / "t" / "000000000001-leftover"))
+    (tmp_path / "t" / "000000000001-leftover" / "_SUCCESS").unlink()
     assert rows(store.read()) == before
     store.upsert(update)
     assert {events for _, events in rows(store.read())} == {9}
+    with pytest.raises(ValueError):
+        store.create()
+
+
+def test_watermark_keeps_events_on_time_and_drops_late_ones(spark, tmp_path):
+    """Two arrivals: the first brings the watermark to the evening of 8 January."""
+    arrivals = [
+        [(1, "2008-01-01 10:05:00"), (2, "2008-01-09 18:00:00"), (2, "2008-01-09 18:00:00"), (3, None)],
+        [(4, "2008-01-09 10:30:00"), (5, "2008-01-08 20:00:00"), (6, "2008-01-01 10:10:00"), (7, "2008-01-12 00:00:00")],
+    ]
+    store = KeyedTable(spark, str(tmp_path / "counts"), feed.WINDOW_SCHEMA, ["window_start"])
+    store.create()
+    for arrival in arrivals:
+        events = spark.createDataFrame(arrival, "event_id long, at string")
+        events.select("event_id", F.to_timestamp("at").alias("rev_ts")).coalesce(1).write.mode("append").parquet(str(tmp_path / "landing"))
+        stream = spark.readStream.schema("event_id long, rev_ts timestamp").parquet(str(tmp_path / "landing"))
+        feed.watermarked_edit_counts_stream(stream, store, str(tmp_path / "progress"))
+    found = {row.hour: row.events for row in store.read().select(F.date_format("window_start", "dd HH").alias("hour"), "events").collect()}
+    assert found == {"01 10": 1, "09 18": 1, "09 10": 1, "08 20": 1, "12 00": 1}
 
 
 def test_records_that_begin_with_a_line_feed_survive_small_splits(spark, tmp_path):
