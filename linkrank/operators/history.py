@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.functions.text import distinct_out_links
-from linkrank.operators.ordering import previous_values
+from linkrank.operators.ordering import previous_values, with_positions_in_groups
+
 
 def _empty():
     return F.array().cast("array<string>")
@@ -37,6 +38,23 @@ def revision_diffs(revs: DataFrame) -> DataFrame:
     )
 
 
+def restored_states(revs: DataFrame) -> DataFrame:
+    """Revisions that put a page's set of links back to what it was before, and the revision they go back to.
+
+    The order within a page is that of :func:`revision_diffs`. ``undone`` counts the
+    revisions in between. Any earlier revision counts, however old.
+    """
+    # Links hold no spaces, so joined by spaces they name their set.
+    state = F.sha2(F.array_join(distinct_out_links(F.col("links"), F.col("title")), " "), 256)
+    order = [F.col("ts").asc(), F.col("rev_id").asc_nulls_first(), F.col("links").asc()]
+    placed = with_positions_in_groups(revs.withColumn("_state", state), "title", order, "_place").drop("links")
+    placed = previous_values(placed, ["title"], [F.col("_place")], ["_state"])
+    placed = previous_values(placed, ["title", "_state"], [F.col("_place")], ["rev_id", "ts", "_place"], prefix="restored_")
+    back = placed.where(F.col("restored_exists") & (F.col("prev__state") != F.col("_state")))
+    undone = F.col("_place") - F.col("restored__place") - 1
+    return back.select("title", "rev_id", "ts", "restored_rev_id", "restored_ts", undone.alias("undone"))
+
+
 def link_intervals(revs: DataFrame) -> DataFrame:
     """Maximal validity periods ``src, dst, valid_from, valid_to`` of every link.
 

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.timestamps import epoch_ms, utc_iso
 from linkrank.operators import feed as FD
+from linkrank.operators import rank_update as U
 from linkrank.operators import revisions as R
+from linkrank.operators.graph import weighted_edges
 from linkrank.operators.pagerank import pagerank
 from linkrank.plans.common import DEFAULT_ROUNDS, default_graph, valid_log
 from linkrank.plans.ranking import rounds_sql
@@ -86,6 +88,29 @@ def rank_current_graph(spark: SparkSession, data_dir: str, rounds: int = DEFAULT
     return pagerank(vertices, edges, rounds)
 
 
+def rank_update_from_feed(spark: SparkSession, data_dir: str, tolerance: float = 2e-7, base_path: str | None = None) -> DataFrame:
+    """Store the log's page ranks, then bring them up to date with the feed, redoing only what its changes reach."""
+    base = base_path or fresh_path(spark, "rank-update")
+    store = SnapshotStore(spark, f"{base}/snapshot")
+    store.create(log_snapshot(spark, data_dir))
+    old = store.read()
+    vertices, edges = default_graph(old)
+    # With no ranks yet, every page is new.
+    none = spark.createDataFrame([], "title string, rank double")
+    rests = U.rests_of_changes(none, edges.limit(0), edges.limit(0), vertices)
+    first = U.settled_changes(edges, rests, tolerance)
+    U.updated_ranks(none, first, vertices).select("title", "rank").write.parquet(f"{base}/ranks")
+    ranks = spark.read.schema(none.schema).parquet(f"{base}/ranks")
+    events = FD.dedupe_feed(revision_feed(spark, data_dir))
+    FD.feed_rejections(events).write.parquet(f"{base}/rejected_events")
+    changed = store.upsert(FD.usable_updates(events))
+    before = weighted_edges(old.join(changed.select("title"), "title", "left_semi"))
+    vertices, edges = default_graph(store.read())
+    rests = U.rests_of_changes(ranks, before, weighted_edges(changed), vertices)
+    U.updated_ranks(ranks, U.settled_changes(edges, rests, tolerance), vertices).write.parquet(f"{base}/updated_ranks")
+    return spark.read.schema("title string, rank_before double, rank double").parquet(f"{base}/updated_ranks")
+
+
 # Reference SQL (DuckDB) over a view named revision_feed.
 FEED_DEDUPE_SQL = """
 SELECT event_id, page_id, rev_id, title, rev_ts, ingested_at, editor, minor, links, comment FROM (

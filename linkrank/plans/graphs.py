@@ -10,6 +10,7 @@ from linkrank.functions.text import pack_links, unpack_links
 from linkrank.operators import graph as G
 from linkrank.operators import paths
 from linkrank.operators import revisions as R
+from linkrank.operators import structure
 from linkrank.operators.pagerank import reliable_checkpoint
 from linkrank.plans.common import DEFAULT_CUTOFF, PORTAL_PAGE, cutoff_literal, snapshot_at, valid_log
 from linkrank.plans.revisions import PARSED_REVISIONS_CTE
@@ -63,6 +64,20 @@ def click_distances(
     return paths.click_distances(G.graph_vertices(snap, edges), edges, start)
 
 
+def mutual_reach_groups(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """Groups of pages between which readers can click in both directions: the connected core, and pages outside it."""
+    snap = snapshot_at(spark, data_dir, cutoff)
+    edges = G.link_edges(snap)
+    return structure.mutual_groups(G.graph_vertices(snap, edges), edges)
+
+
+def neighbour_clustering(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """How tightly each page's neighbours link to one another: high inside a topic, low for pages that span many."""
+    snap = snapshot_at(spark, data_dir, cutoff)
+    edges = G.link_edges(snap)
+    return structure.neighbour_clustering(G.graph_vertices(snap, edges), edges)
+
+
 def missing_link_suggestions(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Missing pages whose title differs from an existing one only by letter case or Unicode form, with that page."""
     snap = snapshot_at(spark, data_dir, cutoff)
@@ -136,3 +151,12 @@ SELECT title, CAST(len(list_filter(links, lambda x: x = title)) AS BIGINT) AS se
 
 LINK_ONLY_PAGES_SQL = f"""WITH {DEFAULT_GRAPH_CTE}
 SELECT dst AS title, count(DISTINCT src) AS in_links FROM edges WHERE dst NOT IN (SELECT title FROM latest) GROUP BY dst"""
+
+NEIGHBOUR_CLUSTERING_SQL = f"""WITH {DEFAULT_GRAPH_CTE},
+near AS (SELECT src AS a, dst AS b FROM edges UNION SELECT dst, src FROM edges),
+k AS (SELECT a AS title, count(*) AS neighbours FROM near GROUP BY a),
+t AS (SELECT x.a AS title, count(*) AS linked FROM near x JOIN near y ON x.a = y.a AND x.b < y.b
+      JOIN near z ON z.a = x.b AND z.b = y.b GROUP BY x.a)
+SELECT v.title, coalesce(neighbours, 0) AS neighbours, coalesce(linked, 0) AS linked_pairs,
+  CASE WHEN neighbours > 1 THEN coalesce(linked, 0) / (neighbours * (neighbours - 1) / 2.0) END AS clustering
+FROM vertices v LEFT JOIN k ON k.title = v.title LEFT JOIN t ON t.title = v.title"""

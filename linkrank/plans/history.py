@@ -28,6 +28,11 @@ def revision_link_diffs(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.revision_diffs(_timed_distinct(spark, data_dir))
 
 
+def restored_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revisions that undo others by putting a page's links back to an earlier state."""
+    return H.restored_states(_timed_distinct(spark, data_dir))
+
+
 def link_history_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maximal validity periods of every link over the whole log."""
     return H.link_intervals(valid_log(spark, data_dir).where(F.col("ts").isNotNull()))

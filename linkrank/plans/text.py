@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.text import space_tokens, whitespace_tokens
 from linkrank.operators import graph as G
+from linkrank.operators import phrases as P
 from linkrank.operators import wordcount as W
 from linkrank.operators.ordering import with_positions_in_groups
 from linkrank.operators.pagerank import reliable_checkpoint
@@ -72,6 +73,11 @@ def corpus_word_index(spark: SparkSession, data_dir: str, out_path: str | None =
     return spark.read.parquet(path)
 
 
+def typical_word_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Neighbouring words that belong together, such as names and set phrases."""
+    return P.typical_pairs(corpus_lines(spark, data_dir))
+
+
 def tokenizer_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines whose single-space and whitespace token lists differ."""
     lines = corpus_lines(spark, data_dir).select(
@@ -173,3 +179,15 @@ SELECT DISTINCT ON (source, line_no) source, line_no, s AS space_tokens, w AS wh
 FROM (SELECT source, line_no, {_SPACE_TOKENS_SQL} AS s,
              regexp_extract_all(line, '[^ \\t\\n\\r\\f]+') AS w FROM corpus_lines)
 WHERE s <> w"""
+
+TYPICAL_WORD_PAIRS_SQL = r"""WITH l AS (
+  SELECT source, line_no, any_value(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS t FROM corpus_lines GROUP BY source, line_no),
+p AS (SELECT unnest(t[:-2]) AS x, unnest(t[2:]) AS y FROM l WHERE len(t) > 1),
+n AS (SELECT x, y, count(*)::DOUBLE AS a FROM p GROUP BY x, y),
+m AS (SELECT *, sum(a) OVER (PARTITION BY x) AS b, sum(a) OVER (PARTITION BY y) AS c, sum(a) OVER () AS n FROM n),
+s AS (SELECT *, 2 * (a * ln(a * n / (b * c))
+    + CASE WHEN b > a THEN (b - a) * ln((b - a) * n / (b * (n - c))) ELSE 0 END
+    + CASE WHEN c > a THEN (c - a) * ln((c - a) * n / ((n - b) * c)) ELSE 0 END
+    + CASE WHEN n - b - c + a > 0 THEN (n - b - c + a) * ln((n - b - c + a) * n / ((n - b) * (n - c))) ELSE 0 END) AS score FROM m)
+SELECT x AS first_word, y AS second_word, a::BIGINT AS occurrences, b * c / n AS expected, score
+FROM s WHERE a >= 2 AND a > b * c / n AND score >= 10.83"""

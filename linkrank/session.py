@@ -14,7 +14,7 @@ import tempfile
 import uuid
 
 from pyspark import cloudpickle
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def ship_by_value(module_name: str) -> None:
@@ -50,3 +50,13 @@ def fresh_path(spark: SparkSession, name: str) -> str:
 def table_path(data_dir: str, name: str) -> str:
     """Path of a stored Parquet table ``name`` inside ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once below the checkpoint root and read back.
+
+    Unlike a checkpoint, the table read back has the size of its files, so plans of long loops keep right estimates.
+    """
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -52,6 +52,8 @@ CASES = [
     (text.tokenizer_disagreements, text.TOKENIZER_DISAGREEMENTS_SQL),
     (text.corpus_word_index, text.CORPUS_WORD_INDEX_SQL),
     (feed.revision_archive, feed.REVISION_ARCHIVE_SQL),
+    (graphs.neighbour_clustering, graphs.NEIGHBOUR_CLUSTERING_SQL),
+    (text.typical_word_pairs, text.TYPICAL_WORD_PAIRS_SQL),
 ]
 
 
