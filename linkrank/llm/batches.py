@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import sys
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any
@@ -28,6 +29,17 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text"), F.lit("")).alias("text"))
 
 
+def release_memory() -> None:
+    """Give back to the system what earlier tasks of this Python worker have freed.
+
+    The C library keeps freed memory otherwise, which then is missing in the executor.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:
+        trim(0)
+
+
 def map_rows(df: DataFrame, start: Callable[[], Callable[..., Iterable[tuple[Any, ...]]]], schema: str) -> DataFrame:
     """Turn each Arrow batch into rows.
 
@@ -41,6 +53,7 @@ def map_rows(df: DataFrame, start: Callable[[], Callable[..., Iterable[tuple[Any
         from pyspark.sql.pandas.types import to_arrow_schema
 
         sys.__dict__.pop("_linkrank_kept", None)  # another operator's cache would take this one's memory
+        release_memory()
         arrow, work = to_arrow_schema(fields), start()
         for batch in batches:
             # A few hundred rows at a time keep long texts from piling up as Python objects.
