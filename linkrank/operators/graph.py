@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.functions.text import distinct_out_links, self_link_count
@@ -102,3 +102,9 @@ def count_of(df: DataFrame) -> DataFrame:
 def sum_of(df: DataFrame, column: str) -> DataFrame:
     """Column sum as a one-row ``value`` DataFrame (0 when empty)."""
     return df.agg(F.coalesce(F.sum(column), F.lit(0)).alias("value"))
+
+
+def both_ways(a: str, b: str, names: tuple[str, str] = ("src", "dst")) -> Column:
+    """Two rows for each pair in columns ``a`` and ``b``, one seen from either end."""
+    first, second = names
+    return F.inline(F.array(*(F.struct(F.col(x).alias(first), F.col(y).alias(second)) for x, y in ((a, b), (b, a)))))

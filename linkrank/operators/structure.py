@@ -11,7 +11,7 @@ from linkrank.session import stored
 STEPS_PER_LOOK = 3
 
 
-def _spread(labels: DataFrame, edges: DataFrame) -> DataFrame:
+def spread_least(labels: DataFrame, edges: DataFrame) -> DataFrame:
     """``title, label``: the least label of all pages from which edges lead to a page, its own included.
 
     Pages that no label reaches are left out.
@@ -51,11 +51,11 @@ def mutual_groups(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     found = vertices.select("title", F.lit(None).cast("string").alias("group_title")).limit(0)
     edges = _without_ends(edges.select("src", "dst"))
     while not edges.isEmpty():
-        least = _spread(edges.select(F.col("src").alias("title"), F.col("src").alias("label")).distinct(), edges)
+        least = spread_least(edges.select(F.col("src").alias("title"), F.col("src").alias("label")).distinct(), edges)
         ends = [least.select(F.col("title").alias(end), F.col("label").alias(f"label_{end}")) for end in ("src", "dst")]
         inner = edges.join(ends[0], "src").join(ends[1], "dst").where("label_src = label_dst")
         back = stored(inner.select(F.col("dst").alias("src"), F.col("src").alias("dst")), "way-back")
-        group = _spread(least.where("title = label"), back)
+        group = spread_least(least.where("title = label"), back)
         found = found.union(group)
         done = group.select("title")
         edges = edges.join(done.toDF("src"), "src", "left_anti").join(done.toDF("dst"), "dst", "left_anti")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linkrank.functions.caseless import caseless_form
 from linkrank.functions.text import pack_links, unpack_links
 from linkrank.operators import graph as G
-from linkrank.operators import paths
+from linkrank.operators import communities, paths, related
 from linkrank.operators import revisions as R
 from linkrank.operators import structure
 from linkrank.operators.pagerank import reliable_checkpoint
@@ -86,6 +86,26 @@ def missing_link_suggestions(spark: SparkSession, data_dir: str, cutoff: str = D
     return missing.join(existing, "_form").select(F.col("title").alias("missing_title"), "suggestion", "in_links")
 
 
+def misspelt_links(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """Links to missing pages that are probably typing errors, with the existing pages whose titles are nearest."""
+    snap = snapshot_at(spark, data_dir, cutoff)
+    missing = G.link_only_pages(snap, G.link_edges(snap)).withColumnRenamed("title", "missing_title")
+    near = related.nearest_titles(missing.select(F.col("missing_title").alias("title")), snap.select("title"))
+    return near.join(missing, "missing_title").select("missing_title", "suggestion", "distance", "in_links")
+
+
+def related_pages(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """For every page, the ten pages most often linked together with it, as suggestions for further reading."""
+    return related.related_pages(link_edges_at_cutoff(spark, data_dir, cutoff))
+
+
+def page_communities(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """The wiki's topics: communities of pages that link to each other more than to the rest."""
+    snap = snapshot_at(spark, data_dir, cutoff)
+    edges = G.link_edges(snap)
+    return communities.page_communities(G.graph_vertices(snap, edges), edges)
+
+
 def links_text_roundtrip(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Pack each adjacency list to comma-joined text and flag lists that do not unpack intact."""
     adj = G.adjacency(snapshot_at(spark, data_dir, cutoff))
@@ -160,3 +180,12 @@ t AS (SELECT x.a AS title, count(*) AS linked FROM near x JOIN near y ON x.a = y
 SELECT v.title, coalesce(neighbours, 0) AS neighbours, coalesce(linked, 0) AS linked_pairs,
   CASE WHEN neighbours > 1 THEN coalesce(linked, 0) / (neighbours * (neighbours - 1) / 2.0) END AS clustering
 FROM vertices v LEFT JOIN k ON k.title = v.title LEFT JOIN t ON t.title = v.title"""
+
+RELATED_PAGES_SQL = f"""WITH {DEFAULT_GRAPH_CTE},
+k AS (SELECT dst AS title, count(*) AS linkers FROM edges GROUP BY dst),
+pairs AS (SELECT x.dst AS title, y.dst AS related, count(*) AS shared
+          FROM edges x JOIN edges y ON x.src = y.src AND x.dst <> y.dst GROUP BY ALL),
+s AS (SELECT p.*, shared / (a.linkers + b.linkers - shared)::DOUBLE AS similarity
+      FROM pairs p JOIN k a ON a.title = p.title JOIN k b ON b.title = p.related),
+placed AS (SELECT *, row_number() OVER (PARTITION BY title ORDER BY similarity DESC, shared DESC, related) AS n FROM s)
+SELECT title, n::INT AS position, related, shared, similarity FROM placed WHERE n <= 10"""

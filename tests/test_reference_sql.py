@@ -53,6 +53,7 @@ CASES = [
     (text.corpus_word_index, text.CORPUS_WORD_INDEX_SQL),
     (feed.revision_archive, feed.REVISION_ARCHIVE_SQL),
     (graphs.neighbour_clustering, graphs.NEIGHBOUR_CLUSTERING_SQL),
+    (graphs.related_pages, graphs.RELATED_PAGES_SQL),
     (text.typical_word_pairs, text.TYPICAL_WORD_PAIRS_SQL),
 ]
 
