@@ -21,7 +21,7 @@ from linkrank.session import ship_by_value, table_path
 
 ship_by_value(__name__)
 
-#: Labelled documents that the network is fitted on, at most.
+#: Labelled documents that the network is fitted on, at most; all languages have an equal share.
 TRAINING_ROWS = 3000
 FOLDS, HELD_OUT = 3, 1
 UNKNOWN = "und"
@@ -176,7 +176,7 @@ def identify(docs: DataFrame, net: Network | None) -> DataFrame:
 def learned_network(docs: DataFrame) -> Network | None:
     """Fit on documents whose language is known and whose fold isn't held out."""
     known = docs.where(F.col("lang").isNotNull() & (bucket("doc_id", FOLDS) != HELD_OUT))
-    return fit(sample_of_texts(known, docs, "lang", TRAINING_ROWS))
+    return fit(sample_of_texts(known, docs, "lang", TRAINING_ROWS, evenly=True))
 
 
 def least_clean_score(docs: DataFrame, found: DataFrame) -> float:

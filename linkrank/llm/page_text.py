@@ -1,11 +1,12 @@
 """Main text of web pages, found with wrappers inferred from pages of the same host.
 
 A page is a stream of tokens: containers that open and close, and runs of text
-blocks. The streams of a few pages of a host are aligned one after another. Where
-they agree the wrapper keeps the token, equal text stays fixed and unequal text
-becomes a slot; neighbouring blocks of a kind are one repeated group; what only
-some pages have becomes optional. The wrapper, a regular expression without
-unions, then tells which container holds the host's changing text.
+blocks. The streams of a host's pages with one layout are aligned one after
+another. Where they agree the wrapper keeps the token, equal text stays fixed and
+unequal text becomes a slot; neighbouring blocks of a kind are one repeated group;
+what only some pages have becomes optional. The wrapper, a regular expression
+without unions, then tells which container holds the main text, and which texts
+are part of the template.
 """
 
 from __future__ import annotations
@@ -16,21 +17,23 @@ import re
 import zlib
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from functools import reduce
+from itertools import groupby, islice
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.llm.batches import map_rows
+from linkrank.llm.tables import written
 from linkrank.session import ship_by_value, table_path
 
 ship_by_value(__name__)
 
-#: Pages of a host that its wrapper is inferred from, at most.
-SAMPLE_PAGES = 8
 #: Pages on which a text must stand in the same place before it counts as part of the template.
 FIXED_ON_PAGES = 4
-#: Share of a host's changing text that the container of its main text holds.
+#: Share of a layout's changing text that the container of its main text holds.
 MAIN_SHARE = 0.7
 
 #: Elements that hold blocks or other containers.
@@ -62,6 +65,7 @@ TOKEN = re.compile(
 )
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 WORD = re.compile(r"[a-z]+")
+NUMBER = re.compile(r"[0-9]+")
 
 
 class Block(NamedTuple):
@@ -103,6 +107,7 @@ def text_blocks(page: str) -> Iterator[Block]:
             kind = ""
             if not token["end"]:
                 marks = " ".join(next(filter(None, found), "") for found in NAMED.findall(token["rest"] or "")).lower()
+                marks = " ".join(NUMBER.sub("", marks).split())  # ids often number the page
                 out = is_outside(name, WORD.findall(marks))
                 stack.append((name, f"{name}.{marks}" if marks else name, out))
                 skipped += out
@@ -117,139 +122,201 @@ def text_blocks(page: str) -> Iterator[Block]:
     yield from block()
 
 
-def outline(page: str) -> list[tuple[str, int, int]]:
-    """The page's token stream: containers as they open and close, and runs of blocks of one kind.
+class Field(NamedTuple):
+    """A place of a page or wrapper: a container that opens or closes, or a run of blocks of one kind.
 
-    Each token is its name, a checksum of its text and the text's length.
+    ``head`` has the checksums of the blocks with which the run begins on all
+    pages, ``tail`` of those with which it ends; ``tail`` is None if the whole run is equal.
     """
-    tokens: list[tuple[str, int, int]] = []
+
+    name: str
+    pages: int = 1
+    head: list[int] = []
+    tail: list[int] | None = None
+    length: int = 0
+
+    @property
+    def fixed(self) -> bool:
+        return self.tail is None
+
+
+def read_page(page: str) -> tuple[list[Field], list[str]]:
+    """The page's token stream, and the texts of the blocks in its runs."""
+    tokens: list[Field] = []
+    texts: list[str] = []
     around: tuple[str, ...] = ()
     for text, kind, inside in [*text_blocks(page), Block("", "", ())]:
         shared = next((i for i, (a, b) in enumerate(zip(around, inside)) if a != b), min(len(around), len(inside)))
-        tokens += [(f"</{label}>", 0, 0) for label in reversed(around[shared:])]
-        tokens += [(f"<{label}>", 0, 0) for label in inside[shared:]]
+        tokens += [Field(f"</{label}>") for label in reversed(around[shared:])]
+        tokens += [Field(f"<{label}>") for label in inside[shared:]]
         around, name = inside, f"({kind or 'text'})+"
-        if text and tokens and tokens[-1][0] == name:
-            tokens[-1] = (name, zlib.crc32(text.encode(), tokens[-1][1]), tokens[-1][2] + len(text))
-        elif text:
-            tokens.append((name, zlib.crc32(text.encode()), len(text)))
-    return tokens
+        if text:
+            texts.append(text)
+            before = tokens.pop() if tokens and tokens[-1].name == name else Field(name)
+            tokens.append(before._replace(head=[*before.head, zlib.crc32(text.encode())], length=before.length + len(text)))
+    return tokens, texts
 
 
-class Field(NamedTuple):
-    """A place of a wrapper: how many pages have it, whether their texts are equal, and the texts' total length."""
+def runs(tokens: list[Field]) -> Iterator[tuple[Field, list[str]]]:
+    """Each run of blocks with the containers around it."""
+    stack: list[str] = []
+    for field in tokens:
+        if field.name.startswith("</"):
+            if stack:
+                stack.pop()
+        elif field.name.startswith("<"):
+            stack.append(field.name[1:-1])
+        else:
+            yield field, stack
+
+
+def layout(tokens: list[Field]) -> int:
+    """A checksum of the containers around the page's longest text: pages of one layout have it there."""
+    longest, place = 0, ""
+    for field, stack in runs(tokens):
+        if field.length > longest:
+            longest, place = field.length, " ".join(stack)
+    return zlib.crc32(place.encode())
 
-    name: str
-    pages: int
-    text: int
-    fixed: bool
-    length: int
 
+def shared_start(one: list[int], other: list[int]) -> list[int]:
+    return one[: next((i for i, (a, b) in enumerate(zip(one, other)) if a != b), min(len(one), len(other)))]
 
-def align(wrapper: list[Field], page: list[tuple[str, int, int]]) -> list[Field]:
-    """Generalise a wrapper so that it also fits ``page``."""
+
+def merge(one: Field, other: Field) -> Field:
+    """The field that stands for both: what differs becomes a slot between what they begin and end with."""
+    tail = None
+    if not (one.fixed and other.fixed and one.head == other.head):
+        ends = [field.head if field.tail is None else field.tail for field in (one, other)]
+        tail = shared_start(ends[0][::-1], ends[1][::-1])[::-1]
+    head = shared_start(one.head, other.head)
+    return Field(one.name, one.pages + other.pages, head, tail, one.length + other.length)
+
+
+def align(wrapper: list[Field], other: list[Field]) -> list[Field]:
+    """Generalise a wrapper so that it also fits another wrapper or page; what only one of them has is optional."""
+    names = [[field.name for field in fields] for fields in (wrapper, other)]
+    if names[0] == names[1]:
+        return list(map(merge, wrapper, other))
     merged: list[Field] = []
-    matcher = SequenceMatcher(None, [field.name for field in wrapper], [name for name, _, _ in page], autojunk=False)
-    for same, a, a_end, b, b_end in matcher.get_opcodes():
+    for same, a, a_end, b, b_end in SequenceMatcher(None, *names, autojunk=False).get_opcodes():
         if same == "equal":
-            merged += [
-                Field(old.name, old.pages + 1, old.text, old.fixed and old.text == text, old.length + length)
-                for old, (_, text, length) in zip(wrapper[a:a_end], page[b:b_end])
-            ]
-        else:  # optional on either side
-            merged += wrapper[a:a_end]
-            merged += [Field(name, 1, text, True, length) for name, text, length in page[b:b_end]]
+            merged += map(merge, wrapper[a:a_end], other[b:b_end])
+        else:
+            merged += wrapper[a:a_end] + other[b:b_end]
     return merged
 
 
-def infer_wrapper(pages: list[list[tuple[str, int, int]]]) -> list[Field]:
-    """Align token streams one after another; repeated pages count once."""
-    first, *rest = [list(page) for page in dict.fromkeys(tuple(map(tuple, page)) for page in pages)]
-    wrapper = [Field(name, 1, text, True, length) for name, text, length in first]
-    for page in rest:
-        wrapper = align(wrapper, page)
-    return wrapper
+def mark(stack: list[str], checksum: int) -> int:
+    """A block's checksum together with its container."""
+    return zlib.crc32(f"{stack[-1] if stack else ''} {checksum}".encode())
 
 
-def main_region(wrapper: list[Field]) -> tuple[str | None, list[int]]:
-    """The container of a host's main text, and checksums of fixed texts that are part of its template.
+def main_region(wrapper: list[Field]) -> tuple[list[str], list[int]]:
+    """The containers of a layout's main text, and marks of the blocks that belong to its template.
 
-    An article or main element is taken at its word, fixed texts included. Else
-    it is the innermost container with most of the text that changes from page
-    to page; None stands for the whole page.
+    An article or main element of the wrapper is taken at its word, fixed texts
+    included. Else it is the innermost container with most of the text that changes
+    from page to page; without one it is the whole page.
     """
-    stack: list[str] = []
     changing: dict[str, int] = {}
     depth: dict[str, int] = {}
-    fixed = []
-    for field in wrapper:
-        if field.name.startswith("</"):
-            if stack:
-                stack.pop()
-        elif field.name.startswith("<"):
-            stack.append(field.name[1:-1])
-            depth[stack[-1]] = len(stack)
-            if stack[-1].split(".")[0] in MAIN:
-                return stack[-1], []
-        elif field.fixed and field.pages >= FIXED_ON_PAGES:
-            fixed.append(field.text)
-        else:
-            for label in set(stack):
+    named, marks = [], set()
+    for field, stack in runs(wrapper):
+        named += [label for label in stack if label.split(".")[0] in MAIN]
+        if field.pages >= FIXED_ON_PAGES:
+            marks.update(mark(stack, checksum) for checksum in [*field.head, *(field.tail or ())])
+        if not field.fixed or field.pages < FIXED_ON_PAGES:
+            for label in {"", *stack}:
                 changing[label] = changing.get(label, 0) + field.length
-            changing[""] = changing.get("", 0) + field.length
+        depth |= {label: at for at, label in enumerate(stack)}
+    if named:
+        return sorted(set(named)), []
     enough = [label for label, length in changing.items() if label and length >= MAIN_SHARE * changing[""]]
-    return max(enough, key=depth.__getitem__, default=None), fixed
+    return [max(enough, key=depth.__getitem__)] if enough else [], sorted(marks)
+
+
+def main_text(tokens: list[Field], texts: list[str], region: list[str], fixed: frozenset[int]) -> str:
+    """Blocks inside the region, one a line; the whole page's if it has no such region.
+
+    Of each run, fixed blocks at its beginning and end are left out.
+    """
+    inside, everything, at = [], [], 0
+    for field, stack in runs(tokens):
+        marks = [mark(stack, checksum) in fixed for checksum in field.head]
+        first = next((i for i, known in enumerate(marks) if not known), len(marks))
+        last = len(marks) - next((i for i, known in enumerate(reversed(marks)) if not known), 0)
+        own = texts[at + first : at + last]
+        at += len(marks)
+        everything += own
+        if not region or any(label in region for label in stack):
+            inside.append(own)
+    return "\n".join(text for own in inside for text in own) if inside else "\n".join(everything)
+
 
+def coded(fields: list[Field]) -> str:
+    return json.dumps(fields, separators=(",", ":"))
 
-def main_text(page: str, region: str | None, fixed: frozenset[int]) -> str:
-    """Blocks inside the region, one a line; the whole page's if it has no such region."""
-    blocks = list(text_blocks(page))
-    own = [block for block in blocks if any(label.split(".")[0] in MAIN for label in block.inside)]
-    inside = own or [block for block in blocks if region in block.inside] or blocks
-    return "\n".join(block.text for block in inside if own or zlib.crc32(block.text.encode()) not in fixed)
+
+def decoded(text: str) -> list[Field]:
+    return [Field(*field) for field in json.loads(text)]
+
+
+def joined_wrappers(wrappers: DataFrame) -> DataFrame:
+    """``host, layout, wrapper`` with one wrapper for each host and layout in each task; one is held at a time."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        found = (
+            (*key, coded(reduce(align, (decoded(wrapper) for _, _, wrapper in same))))
+            for key, same in groupby(rows, key=lambda row: row[:2])
+        )
+        while part := list(islice(found, 256)):
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*part))), names=["host", "layout", "wrapper"])
+
+    return wrappers.sortWithinPartitions("host", "layout", "wrapper").mapInArrow(run, "host string, layout long, wrapper string")
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """``page_id, url, text`` of every row: its main text, empty if there is none.
 
-    A null ``html`` is an empty page. Pages without an address share a wrapper.
-    Of each host up to eight pages, picked by hash, are aligned.
+    A null ``html`` is an empty page. Pages without an address count as one host.
+    All pages of a host with one layout shape its wrapper, and equal pages do so
+    once. Wrappers are first inferred from the pages that a task has, then
+    joined, so a host with very many pages is spread over tasks.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[^/]*//([^/?#]*)", 1)), F.lit(""))
-    rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host.alias("host"))
+    rows = pages.select(F.col("page_id").cast("long"), "url", host.alias("host"), F.coalesce("html", F.lit("")).alias("html"))
 
-    def outlines():
-        return lambda hosts, picks, texts: (
-            (name, pick, json.dumps(outline(text))) for name, pick, text in zip(hosts, picks, texts)
-        )
+    def parse():
+        def work(ids, urls, hosts, sources) -> Iterator[tuple]:
+            for page_id, url, name, source in zip(ids, urls, hosts, sources):
+                tokens, texts = read_page(source)
+                yield page_id, url, name, layout(tokens), coded(tokens), texts
 
-    # Token streams are short beside their pages. One of each of a few hash classes stays, which
-    # reduces a large host before it is shuffled.
-    streams = map_rows(
-        rows.select("host", F.xxhash64("page_id", "url").alias("pick"), "html"), outlines, "host string, pick long, stream string"
-    )
-    streams = streams.groupBy("host", F.pmod("pick", F.lit(SAMPLE_PAGES)).alias("class")).agg(
-        F.min(F.struct("pick", "stream"))["stream"].alias("stream")
-    )
+        return work
 
-    def wrappers():
-        def work(hosts: list[str], streams: list[list[str]]) -> Iterator[tuple]:
-            for name, found in zip(hosts, streams):
-                yield name, *main_region(infer_wrapper([json.loads(stream) for stream in sorted(found)]))
+    schema = "page_id long, url string, host string, layout long, tokens string, texts array<string>"
+    parsed = written(map_rows(rows, parse, schema), "page-blocks")
+    single = parsed.select("host", "layout", F.col("tokens").alias("wrapper")).distinct()
+    wrappers = joined_wrappers(joined_wrappers(single).repartition("host", "layout"))
 
-        return work
+    def regions():
+        return lambda hosts, layouts, found: (
+            (name, kind, *main_region(decoded(wrapper))) for name, kind, wrapper in zip(hosts, layouts, found)
+        )
 
-    streams = streams.groupBy("host").agg(F.collect_set("stream").alias("streams"))
-    regions = map_rows(streams, wrappers, "host string, region string, fixed array<long>")
+    # Stored, so that the join knows their size and only moves pages if there are very many hosts.
+    found = written(map_rows(wrappers, regions, "host string, layout long, region array<string>, fixed array<long>"), "regions")
 
     def texts():
-        def work(ids, urls, sources, places, fixed) -> Iterator[tuple]:
-            for page_id, url, source, region, known in zip(ids, urls, sources, places, fixed):
-                yield page_id, url, main_text(source, region, frozenset(known or ()))
+        def work(ids, urls, streams, blocks, places, fixed) -> Iterator[tuple]:
+            for page_id, url, tokens, own, region, known in zip(ids, urls, streams, blocks, places, fixed):
+                yield page_id, url, main_text(decoded(tokens), own, region, frozenset(known))
 
         return work
 
-    joined = rows.join(regions, "host", "left").select(F.col("page_id").cast("long"), "url", "html", "region", "fixed")
+    joined = parsed.join(found, ["host", "layout"]).select("page_id", "url", "tokens", "texts", "region", "fixed")
     return map_rows(joined, texts, "page_id long, url string, text string")
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkrank.session import fresh_path
@@ -38,12 +38,20 @@ def bucket(doc_id: str, buckets: int):
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % buckets
 
 
-def sample_of_texts(labelled: DataFrame, docs: DataFrame, label: str, rows: int) -> list[tuple[str, object]]:
+def sample_of_texts(
+    labelled: DataFrame, docs: DataFrame, label: str, rows: int, evenly: bool = False
+) -> list[tuple[str, object]]:
     """``(text, label)`` of at most ``rows`` labelled documents, the same ones each time.
 
     Ids are picked by their hash before any text is read, so the sample's size
-    bounds what reaches the driver.
+    bounds what reaches the driver. ``evenly`` takes documents of all labels in
+    turn, so that rare ones aren't missed.
     """
-    picked = labelled.select("doc_id", label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
+    picked = labelled.select("doc_id", label)
+    if evenly:
+        turn = F.row_number().over(Window.partitionBy(label).orderBy(*order))
+        picked, order = picked.withColumn("turn", turn).where(F.col("turn") <= rows), [F.col("turn"), *order]
+    picked = picked.orderBy(*order).limit(rows).select("doc_id", label)
     found = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").where("text IS NOT NULL")
     return [(row["text"], row[label]) for row in found.select("doc_id", "text", label).orderBy("doc_id", "text").collect()]

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import gzip
+import hashlib
 import io
 import json
 import struct
@@ -128,14 +129,21 @@ def warc_record(page_id: int | None, url: str | None, html: bytes | None, size:
 
 
 def parse_record(record: bytes) -> dict[str, Any]:
-    """Headers, by lower-case name, and payload of a WARC record that holds an HTTP response."""
+    """Headers, by lower-case name, and payload of a WARC record that holds an HTTP response.
+
+    Fails if a payload doesn't have the size and digest that its headers name.
+    """
     head, _, rest = record.partition(b"\r\n\r\n")
     headers = {
         name.lower(): value.strip() for name, _, value in (x.partition(":") for x in head.decode().split("\r\n")[1:])
     }
     http, _, payload = rest[: int(headers["content-length"])].partition(b"\r\n\r\n")
     sizes = [line for line in http.decode().lower().split("\r\n") if line.startswith("content-length:")]
-    return headers | {"payload": payload, "payload-bytes": int(sizes[0].partition(":")[2])}
+    size, digest = int(sizes[0].partition(":")[2]), base64.b32decode(headers["warc-payload-digest"].removeprefix("sha1:"))
+    # A revisit has no payload of its own, so only its headers can tell.
+    if headers["warc-type"] == "response" and (len(payload), hashlib.sha1(payload).digest()) != (size, digest):
+        raise ValueError(f"the payload of {headers['warc-record-id']} isn't the one that was stored")
+    return headers | {"payload": payload, "payload-bytes": size, "payload-sha1": digest.hex()}
 
 
 def open_store(path: str):
@@ -234,7 +242,7 @@ def read_packages(packages: DataFrame, payloads: bool = True) -> DataFrame:
                             page_of(record["warc-record-id"]),
                             record.get("warc-target-uri"),
                             record["payload-bytes"],
-                            base64.b32decode(record["warc-payload-digest"].removeprefix("sha1:")).hex(),
+                            record["payload-sha1"],
                             record["warc-type"],
                             page_of(record.get("warc-refers-to")),
                             record["payload"] if payloads else None,

@@ -9,6 +9,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from linkrank.llm import contamination, fingerprints, language, near_duplicates, packing, quality, repeated_text
+from linkrank.llm.tables import sample_of_texts
 from linkrank.llm.components import connected_components
 from linkrank.llm.token_counts import count_tokens, tokenizer_definition
 
@@ -164,3 +165,10 @@ def test_empty_tables(docs_of):
     empty, definition = docs_of(["x"]).limit(0), tokenizer_definition("word_bpe_49k.json")
     assert count_tokens(empty, definition).count() == packing.pack_documents(empty, definition).count() == 0
     assert near_duplicates.near_duplicate_groups(empty).count() == repeated_text.cut_repeated(empty).count() == 0
+
+
+def test_samples_hold_rare_labels(spark):
+    """Made-up texts: one in 500 has the rare label."""
+    docs = spark.createDataFrame([(i, f"text {i}", "rare" if i % 500 == 0 else "common") for i in range(2000)], "doc_id long, text string, lang string")
+    labels = [label for _, label in sample_of_texts(docs, docs, "lang", 50, evenly=True)]
+    assert (labels.count("rare"), labels.count("common")) == (4, 46)

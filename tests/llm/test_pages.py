@@ -3,6 +3,9 @@
 import hashlib
 import io
 import zipfile
+from functools import reduce
+
+import pytest
 
 from linkrank.llm import page_text, web_archive
 
@@ -22,9 +25,34 @@ def test_main_text_without_article_elements(spark):
     assert [found[i] for i in (6, 7, 8, 9)] == ["", "", "Only <this>", "plain < text"]
 
 
+def test_each_layout_of_a_host_has_its_own_wrapper(spark):
+    side = "<div class='box'><p>Old town times</p><p>Read daily since 1900</p></div>"
+    ends = "<p>All rights belong to us</p><p>Write to the editor</p>"
+    pages = []
+    for i in range(40):
+        body = "".join(f"<p>Story {i} part {part} {'word ' * (i % 7)}</p>" for part in range(3))
+        rare = i % 7 == 0
+        html = f"<div id='post-{i}'>{body}{ends}</div>{side}" if rare else f"{side}<table><tr><td><center>{body}</center></table>"
+        pages.append((i, "http://b.example/", f"<html><body>{html}</body></html>"))
+    pages += [(100 + i, "http://c.example/", pages[1][2]) for i in range(9)]
+    found = {r.page_id: r.text for r in page_text.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    for i in range(40):
+        assert found[i] == "\n".join(" ".join(f"Story {i} part {part} {'word ' * (i % 7)}".split()) for part in range(3))
+    # Copies of one page don't tell its template from its text.
+    assert {found[100 + i].splitlines()[-1] for i in range(9)} == {found[1].splitlines()[-1]}
+
+
+def test_page_tables_may_be_empty_or_have_more_columns(spark):
+    schema = "page_id long, url string, html string, host string, text string, layout int, region string"
+    rows = [(1, "http://a.example/", "<p>one</p>", "h", "t", 1, "r"), (None, None, None, None, None, None, None)]
+    frame = spark.createDataFrame(rows, schema)
+    assert sorted(r.text for r in page_text.extract_text(frame).collect()) == ["", "one"]
+    assert page_text.extract_text(frame.limit(0)).count() == 0
+
+
 def test_wrapper_has_slots_repeats_and_options():
     pages = ["<div><p>same</p></div>", "<div><p>same</p><ul><li>a<li>b</ul></div>", "<div><p>other</p></div>"]
-    wrapper = page_text.infer_wrapper([page_text.outline(page) for page in pages])
+    wrapper = reduce(page_text.align, [page_text.read_page(page)[0] for page in pages])
     assert [(f.name, f.pages, f.fixed) for f in wrapper if "+" in f.name] == [("(p)+", 3, False), ("(li)+", 1, True)]
 
 
@@ -50,3 +78,10 @@ def test_directories_of_large_packages(monkeypatch):
         package.writestr("b", b"y" * 40)
     members = web_archive.zip_members(file, len(file.getvalue()))
     assert {name: web_archive.read_range(file, *member) for name, member in members.items()} == {"a": b"x" * 50, "b": b"y" * 40}
+
+
+def test_changed_payloads_are_noticed():
+    record = web_archive.warc_record(1, "u", b"text", 4, hashlib.sha1(b"text").hexdigest(), None)
+    assert web_archive.parse_record(record)["payload"] == b"text"
+    with pytest.raises(ValueError):
+        web_archive.parse_record(record.replace(b"text\r\n", b"test\r\n"))
