@@ -62,6 +62,9 @@ def map_rows(df: DataFrame, start: Callable[[], Callable[..., Iterable[tuple[Any
                 if rows:
                     columns = [pa.array(values, field.type) for values, field in zip(zip(*rows), arrow)]
                     yield pa.RecordBatch.from_arrays(columns, names=names)
+        # The worker may idle while others need the memory.
+        work = batch = rows = columns = None
+        release_memory()
 
     return df.mapInArrow(run, fields)
 

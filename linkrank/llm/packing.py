@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from linkrank.llm.batches import id_and_text, kept_in_worker, read_texts, words_between_spaces
+from linkrank.llm.batches import id_and_text, kept_in_worker, read_texts, release_memory, words_between_spaces
 from linkrank.llm.token_counts import tokenizer_definition
 from linkrank.session import ship_by_value
 
@@ -215,6 +215,7 @@ def pack_documents(
     crc = zlib.crc32(definition.encode())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         packer = Packer(window)
         cache = kept_in_worker(("word ids", crc), lambda: WordIds(definition, known_words))
         numbers = iter(range(TaskContext.get().partitionId() << 33, 1 << 63))
@@ -222,8 +223,9 @@ def pack_documents(
 
         def sequences() -> Iterator[list[Piece]]:
             for batch in batches:
-                for at in range(0, batch.num_rows, 512):
-                    ids, texts = (column.to_pylist() for column in batch.slice(at, 512).columns)
+                # Words take several times the memory of their text, so few texts are split at once.
+                for at in range(0, batch.num_rows, 64):
+                    ids, texts = (column.to_pylist() for column in batch.slice(at, 64).columns)
                     split = [words_between_spaces(text) for text in texts]
                     cache.learn(set().union(*split))
                     for doc_id, words in zip(ids, split):
@@ -245,7 +247,7 @@ def pack_documents(
                     offset += size
 
         made = rows()
-        while some := list(islice(made, 2000)):
+        while some := list(islice(made, 256)):
             *columns, ids = zip(*some)
             arrays = [*(pa.array(column, pa.int64()) for column in columns), pa.array(ids, pa.binary())]
             yield pa.RecordBatch.from_arrays(arrays, names=[field.split()[0] for field in PACKED.split(", ")])
