@@ -13,7 +13,7 @@ string in one step throughout.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -205,37 +205,48 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     return whole.union(single)
 
 
-def find_repeated(docs: DataFrame, length: int = REPEATED_BYTES, *keep: str) -> DataFrame:
-    """Mark every byte that lies in a string of ``length`` bytes which also starts anywhere else.
+def merged_spans(starts: list | None, length: int) -> list[list[int]]:
+    """Maximal byte ranges covered by the strings of ``length`` bytes that begin at the given runs of starts."""
+    spans: list[list[int]] = []
+    for start, end in sorted((x["start"], x["start"] + x["count"] - 1 + length) for x in starts or ()):
+        if spans and start <= spans[-1][1]:
+            spans[-1][1] = max(end, spans[-1][1])
+        else:
+            spans.append([start, end])
+    return spans
 
-    Returns ``doc_id, text, spans, rest``, one row per document: ``spans`` holds
-    the maximal marked ranges ``(first byte, end)`` of the UTF-8 text, in order,
-    and ``rest`` a struct of the columns named in ``keep``.
-    Strings are judged on the input, the same text included, and never cross
-    documents. A null text is empty; shorter texts have no marks. Rows with a
-    null ``doc_id`` are left out; otherwise it must be unique.
+
+def map_marked(docs: DataFrame, length: int, finish: Callable[..., tuple], columns: str, *keep: str) -> DataFrame:
+    """``doc_id``, what ``finish`` makes of a text and its repeated spans, and a struct of the columns in ``keep``.
+
+    All of it is one Python step: each further one in a task would hold texts in another worker's memory.
     """
     rest = F.struct(F.lit(None).cast("int").alias("_"), *(F.col(name) for name in keep))
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"), rest.alias("rest"))
     texts = texts.where("doc_id IS NOT NULL")
     starts = repeated_spans(texts, length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "count")).alias("starts"))
 
-    def merge():
-        def work(ids, rows, others, found) -> Iterator[tuple]:
-            for doc_id, text, rest, starts in zip(ids, rows, others, found):
-                spans: list[list[int]] = []
-                for start, end in sorted((x["start"], x["start"] + x["count"] - 1 + length) for x in starts or ()):
-                    if spans and start <= spans[-1][1]:
-                        spans[-1][1] = max(end, spans[-1][1])
-                    else:
-                        spans.append([start, end])
-                yield doc_id, text, spans, rest
-
-        return work
+    def start():
+        return lambda ids, texts, others, found: (
+            (doc_id, *finish(text, merged_spans(starts, length)), other)
+            for doc_id, text, other, starts in zip(ids, texts, others, found)
+        )
 
     joined = texts.join(starts, "doc_id", "left").select("doc_id", "text", "rest", "starts")
-    kept = joined.schema["rest"].dataType.simpleString()
-    return map_rows(joined, merge, f"doc_id long, text string, spans array<array<long>>, rest {kept}")
+    return map_rows(joined, start, f"doc_id long, {columns}, rest {joined.schema['rest'].dataType.simpleString()}")
+
+
+def find_repeated(docs: DataFrame, length: int = REPEATED_BYTES) -> DataFrame:
+    """Mark every byte that lies in a string of ``length`` bytes which also starts anywhere else.
+
+    Returns ``doc_id, text, spans``, one row per document: ``spans`` holds the
+    maximal marked ranges ``(first byte, end)`` of the UTF-8 text, in order.
+    Strings are judged on the input, the same text included, and never cross
+    documents. A null text is empty; shorter texts have no marks. Rows with a
+    null ``doc_id`` are left out; otherwise it must be unique.
+    """
+    columns = "text string, spans array<array<long>>"
+    return map_marked(docs, length, lambda text, spans: (text, spans), columns).drop("rest")
 
 
 def without_spans(text: bytes, spans: list[list[int]]) -> bytes:
@@ -249,32 +260,22 @@ def cut_repeated(docs: DataFrame, length: int = REPEATED_BYTES) -> DataFrame:
 
     Other columns stay as they are.
     """
-    others = [name for name in docs.columns if name not in ("doc_id", "text")]
-    found = find_repeated(docs, length, *others)
 
-    def start():
-        return lambda ids, texts, spans, rest: (
-            (doc_id, without_spans(text.encode(), marked).decode(errors="ignore"), other)
-            for doc_id, text, marked, other in zip(ids, texts, spans, rest)
-        )
+    def finish(text: str, spans: list[list[int]]) -> tuple[str]:
+        return (without_spans(text.encode(), spans).decode(errors="ignore") if spans else text,)
 
-    kept = found.schema["rest"].dataType.simpleString()
-    cut = map_rows(found, start, f"doc_id long, text string, rest {kept}")
+    others = [name for name in docs.columns if name not in ("doc_id", "text")]
+    cut = map_marked(docs, length, finish, "text string", *others)
     return cut.select(*(name if name in ("doc_id", "text") else F.col("rest")[name].alias(name) for name in docs.columns))
 
 
 def repeated_document_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats strings found elsewhere, and a checksum of what is left."""
 
-    def start():
-        def work(ids, texts, spans) -> Iterator[tuple]:
-            for doc_id, text, found in zip(ids, texts, spans):
-                coded = text.encode()
-                kept = hashlib.sha256(without_spans(coded, found)).hexdigest()
-                yield doc_id, len(coded), sum(end - first for first, end in found), len(found), kept
-
-        return work
+    def finish(text: str, spans: list[list[int]]) -> tuple[int, int, int, str]:
+        coded = text.encode()
+        kept = hashlib.sha256(without_spans(coded, spans)).hexdigest()
+        return len(coded), sum(end - first for first, end in spans), len(spans), kept
 
-    schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
-    found = find_repeated(read_texts(spark, data_dir)).select("doc_id", "text", "spans")
-    return map_rows(found, start, schema)
+    columns = "n_bytes long, n_removed long, n_spans long, kept_sha256 string"
+    return map_marked(read_texts(spark, data_dir), REPEATED_BYTES, finish, columns).drop("rest")
