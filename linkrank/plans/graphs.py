@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linkrank.functions.caseless import caseless_form
 from linkrank.functions.text import pack_links, unpack_links
 from linkrank.operators import graph as G
-from linkrank.operators import communities, paths, related
+from linkrank.operators import bridges, communities, paths, related
 from linkrank.operators import revisions as R
 from linkrank.operators import structure
 from linkrank.operators.pagerank import reliable_checkpoint
@@ -106,6 +106,15 @@ def page_communities(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_C
     return communities.page_communities(G.graph_vertices(snap, edges), edges)
 
 
+def bridge_pages(
+    spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF, tolerance: float = 0.01
+) -> DataFrame:
+    """Pages that connect distant topics: the part of all shortest click paths that runs through each page."""
+    snap = snapshot_at(spark, data_dir, cutoff)
+    edges = G.link_edges(snap)
+    return bridges.betweenness(G.graph_vertices(snap, edges), edges, tolerance)
+
+
 def links_text_roundtrip(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Pack each adjacency list to comma-joined text and flag lists that do not unpack intact."""
     adj = G.adjacency(snapshot_at(spark, data_dir, cutoff))
