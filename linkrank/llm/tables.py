@@ -33,6 +33,10 @@ def rows_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return likely.where(F.col("_bits").bitwiseAND(bit) != 0).drop("_word", "_bits").join(ids, "doc_id")
 
 
+#: Parts that the rows of one label are split into while a sample is drawn evenly.
+LABEL_PARTS = 64
+
+
 def bucket(doc_id: str, buckets: int):
     """The fold of a row: crc32 of the id's decimal text, modulo ``buckets``."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % buckets
@@ -50,8 +54,11 @@ def sample_of_texts(
     order = [F.xxhash64("doc_id"), F.col("doc_id")]
     picked = labelled.select("doc_id", label)
     if evenly:
-        turn = F.row_number().over(Window.partitionBy(label).orderBy(*order))
-        picked, order = picked.withColumn("turn", turn).where(F.col("turn") <= rows), [F.col("turn"), *order]
+        # A common label is thinned out in parts first, so that no task gets all of its rows.
+        for keys in ([label, F.pmod(F.hash("doc_id"), F.lit(LABEL_PARTS))], [label]):
+            turn = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+            picked = picked.withColumn("turn", turn).where(F.col("turn") <= rows)
+        order = [F.col("turn"), *order]
     picked = picked.orderBy(*order).limit(rows).select("doc_id", label)
     found = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").where("text IS NOT NULL")
     return [(row["text"], row[label]) for row in found.select("doc_id", "text", label).orderBy("doc_id", "text").collect()]
