@@ -84,7 +84,8 @@ class WordIds(dict):
     def learn(self, words: set[str]) -> None:
         if len(self) > self.most:
             self.clear()
-        new = list(words.difference(self))
+        # Not ``words.difference(self)``: for a subclass of dict that goes through all known words.
+        new = [word for word in words if word not in self]
         for word, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             self[word] = np.array(encoded.ids, "<u4").tobytes()
 
