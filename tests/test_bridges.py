@@ -82,3 +82,18 @@ def test_bridges_of_the_wiki(spark, sf0001):
     edges = [tuple(row) for row in graphs.link_edges_at_cutoff(spark, sf0001).collect()]
     found = {row.title: row.betweenness for row in graphs.bridge_pages(spark, sf0001).collect()}
     assert found == pytest.approx(plain_betweenness(titles, edges), abs=0.01) and max(found.values()) > 0
+
+
+def test_paths_between_drawn_pairs(spark, monkeypatch):
+    rng = random.Random(8)
+    titles = [f"p{i:02}" for i in range(40)]
+    edges = {tuple(rng.sample(titles[:36], 2)) for _ in range(70)} | {("p36", "p37"), ("p37", "p38"), ("p38", "p39")}
+    plain, number = plain_betweenness(titles, edges), {title: at for at, title in enumerate(titles)}
+    pairs = [(a * 40 + b, a, b) for a in range(40) for b in range(40) if a != b]
+    links = spark.createDataFrame([(number[src], number[dst]) for src, dst in edges], "src long, dst long")
+    shares = bridges.paths_between(spark.createDataFrame(pairs, "pair long, source long, target long"), links)
+    found = dict.fromkeys(titles, 0.0) | {titles[row.page]: row.share / (39 * 38) for row in shares.groupBy("page").agg({"share": "sum"}).toDF("page", "share").collect()}
+    assert found == pytest.approx(plain, abs=1e-12)
+    monkeypatch.setattr(bridges, "SMALL_GRAPH", 2)
+    assert found_for(spark, titles, edges, tolerance=0.05) == pytest.approx(plain, abs=0.05)
+    assert found_for(spark, ["a", "b", "c"], set()) == {"a": 0, "b": 0, "c": 0}
