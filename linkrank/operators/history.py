@@ -8,7 +8,7 @@ task: neighbour rows are found with the range-partitioned
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkrank.functions.text import distinct_out_links
@@ -73,7 +73,6 @@ def link_intervals(revs: DataFrame) -> DataFrame:
         F.transform(F.array_except(prev, "_links"), lambda link: F.struct(link.alias("dst"), F.lit(False).alias("is_add"))),
     )
     events = linked.select(F.col("title").alias("src"), "ts", F.inline(changes))
-    paired = previous_values(events, ["src", "dst"], [F.col("ts").desc()], ["ts"], prefix="next_")
-    return paired.where("is_add").select(
-        "src", "dst", F.col("ts").alias("valid_from"), F.col("next_ts").alias("valid_to")
-    )
+    # These rows are small, and a long history is spread over all links that the page ever had.
+    paired = events.withColumn("valid_to", F.lead("ts").over(Window.partitionBy("src", "dst").orderBy("ts")))
+    return paired.where("is_add").select("src", "dst", F.col("ts").alias("valid_from"), "valid_to")

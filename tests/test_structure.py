@@ -5,9 +5,10 @@ import random
 from collections import defaultdict
 
 from linkrank.operators import history as H
-from linkrank.operators import structure
+from linkrank.operators import ordering, structure
 from linkrank.operators.phrases import search_phrases, typical_pairs
 from linkrank.plans import feed, graphs, history
+from linkrank.session import stored
 
 
 def reachable(follow, start):
@@ -115,3 +116,15 @@ def test_phrases_of_any_length(spark):
         ("a b", 1, "f", 2), ("a b", 2, "g", 1), ("a b a", 1, "f", 2), ("c", 1, "g", 1)
     ]
     assert search_phrases(frame, phrases.limit(0)).count() == typical_pairs(frame.limit(0)).count() == 0
+
+
+def test_link_periods_sort_only_revisions_over_all_tasks(spark, monkeypatch):
+    sorts = []
+    monkeypatch.setattr(ordering, "stored", lambda df, name: sorts.append(df.columns) or stored(df, name))
+    rows = [("p", 1, 1, ["a"]), ("p", 2, 2, ["b"]), ("p", 3, 3, ["a", "b"])]
+    revs = spark.createDataFrame(rows, "title string, rev_id long, at long, links array<string>").selectExpr(
+        "title", "rev_id", "timestamp_seconds(at) AS ts", "links"
+    )
+    periods = H.link_intervals(revs).selectExpr("dst", "unix_seconds(valid_from)", "unix_seconds(valid_to)").collect()
+    assert sorted(map(str, map(tuple, periods))) == ["('a', 1, 2)", "('a', 3, None)", "('b', 2, None)"]
+    assert len(sorts) == 1 and "_links" in sorts[0]
