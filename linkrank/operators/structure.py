@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkrank.operators.graph import numbered
 from linkrank.session import stored
 
 #: Steps between two looks at whether labels still spread.
@@ -16,10 +17,11 @@ def spread_least(labels: DataFrame, edges: DataFrame) -> DataFrame:
 
     Pages that no label reaches are left out.
     """
+    none = F.lit(None).cast(labels.schema["label"].dataType)
     while True:
         for _ in range(STEPS_PER_LOOK):
             passed = edges.join(labels.select(F.col("title").alias("src"), "label"), "src").select(
-                F.col("dst").alias("title"), "label", F.lit(None).cast("string").alias("own")
+                F.col("dst").alias("title"), "label", none.alias("own")
             )
             both = labels.select("title", "label", F.col("label").alias("own")).union(passed)
             labels = both.groupBy("title").agg(F.min("label").alias("label"), F.min("own").alias("own"))
@@ -43,13 +45,14 @@ def _without_ends(edges: DataFrame) -> DataFrame:
 def mutual_groups(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``title, group_title, size``: pages are in one group if each can be reached from the other.
 
-    Every page first gets the least title from which it can be reached. A page
-    that gets its own is the least of its group, and going back from it over
-    pages with the same title finds the group. Found groups are taken out, and
-    the rest is searched again.
+    Pages are searched by number. Every page first gets the least number from which
+    it can be reached. A page that gets its own is the least of its group, and going
+    back from it over pages with the same number finds the group. Found groups are
+    taken out, and the rest is searched again.
     """
-    found = vertices.select("title", F.lit(None).cast("string").alias("group_title")).limit(0)
-    edges = _without_ends(edges.select("src", "dst"))
+    pages, edges = numbered(vertices, edges)
+    found = pages.select(F.col("page").alias("title"), F.col("page").alias("label")).limit(0)
+    edges = _without_ends(edges)
     while not edges.isEmpty():
         least = spread_least(edges.select(F.col("src").alias("title"), F.col("src").alias("label")).distinct(), edges)
         ends = [least.select(F.col("title").alias(end), F.col("label").alias(f"label_{end}")) for end in ("src", "dst")]
@@ -60,8 +63,9 @@ def mutual_groups(vertices: DataFrame, edges: DataFrame) -> DataFrame:
         done = group.select("title")
         edges = edges.join(done.toDF("src"), "src", "left_anti").join(done.toDF("dst"), "dst", "left_anti")
         edges = _without_ends(edges.select("src", "dst"))
-    named = vertices.select("title").join(found, "title", "left").select("title", F.coalesce("group_title", "title").alias("group_title"))
-    return named.join(named.groupBy("group_title").agg(F.count("*").alias("size")), "group_title").select("title", "group_title", "size")
+    named = pages.join(found.toDF("page", "label"), "page", "left").select("title", F.coalesce("label", "page").alias("label"))
+    groups = named.groupBy("label").agg(F.min("title").alias("group_title"), F.count("*").alias("size"))
+    return named.join(groups, "label").select("title", "group_title", "size")
 
 
 def neighbour_clustering(vertices: DataFrame, edges: DataFrame) -> DataFrame:

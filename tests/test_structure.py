@@ -118,6 +118,15 @@ def test_phrases_of_any_length(spark):
     assert search_phrases(frame, phrases.limit(0)).count() == typical_pairs(frame.limit(0)).count() == 0
 
 
+def test_groups_are_searched_by_number(spark, monkeypatch):
+    moved = []
+    monkeypatch.setattr(structure, "stored", lambda df, name: moved.append(df.dtypes) or stored(df, name))
+    vertices = spark.createDataFrame([("b",), ("a",), ("c",)], "title string")
+    edges = spark.createDataFrame([("a", "b"), ("b", "a"), ("b", "c")], "src string, dst string")
+    assert sorted(map(tuple, structure.mutual_groups(vertices, edges).collect())) == [("a", "a", 2), ("b", "a", 2), ("c", "c", 1)]
+    assert moved and all(kind == "bigint" for columns in moved for _, kind in columns)
+
+
 def test_link_periods_sort_only_revisions_over_all_tasks(spark, monkeypatch):
     sorts = []
     monkeypatch.setattr(ordering, "stored", lambda df, name: sorts.append(df.columns) or stored(df, name))
