@@ -10,14 +10,14 @@ rank within ``tolerance`` of the fixed point, relative to the rank itself.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.operators.pagerank import DAMPING, base_term
+from linkrank.operators.pagerank import DAMPING, base_term, shuffle_partitions
 from linkrank.session import stored
 
 #: Rounds between two looks at whether any rest is left to pass on.
-ROUNDS_PER_LOOK = 3
+ROUNDS_PER_LOOK = 6
 
 
 def rests_of_changes(ranks: DataFrame, before: DataFrame, after: DataFrame, vertices: DataFrame) -> DataFrame:
@@ -35,21 +35,31 @@ def rests_of_changes(ranks: DataFrame, before: DataFrame, after: DataFrame, vert
 
 
 def settled_changes(edges: DataFrame, rests: DataFrame, tolerance: float) -> DataFrame:
-    """``title, added``: by how much ranks change until all rests are negligible."""
+    """``title, added``: by how much ranks change until all rests are negligible.
+
+    Links are kept as one list for each page, placed and sorted by page. So a round reads
+    the changes once and moves only what is passed on, and a chain of rounds stays a chain.
+    """
     limit = base_term(DAMPING) * tolerance
-    edges = edges.select("src", "dst", "weight").repartition("src").persist(StorageLevel.MEMORY_AND_DISK)
+    links = edges.select("src", "dst", "weight").repartition(shuffle_partitions(edges.sparkSession), "src").groupBy("src")
+    links = links.agg(F.collect_list(F.struct("dst", "weight")).alias("links")).sortWithinPartitions("src").persist(StorageLevel.MEMORY_AND_DISK)
+    links.count()  # the placing of a cached table is known once it is there
     changes = stored(rests.select("title", F.lit(0.0).alias("added"), "rest"), "rank-changes")
     notable = F.abs("rest") > limit
+
+    def change(title: Column, added: Column, rest: Column) -> Column:
+        return F.struct(title.alias("title"), added.alias("added"), rest.alias("rest"))
+
+    kept = F.array(change(F.col("title"), F.col("added"), F.col("rest")))
+    taken = F.array(change(F.col("title"), F.col("added") + F.col("rest"), F.lit(0.0)))
+    passed = F.transform("links", lambda link: change(link.dst, F.lit(0.0), F.col("rest") * link.weight * DAMPING))
+    after = F.when(notable & F.col("links").isNotNull(), F.concat(taken, passed)).when(notable, taken).otherwise(kept)
     while not changes.where(notable).isEmpty():
         for _ in range(ROUNDS_PER_LOOK):
-            passed = edges.join(changes.where(notable).select(F.col("title").alias("src"), "rest"), "src").select(
-                F.col("dst").alias("title"), F.lit(0.0).alias("added"), (F.col("rest") * F.col("weight") * DAMPING).alias("rest")
-            )
-            taken, left = F.when(notable, F.col("rest")).otherwise(0.0), F.when(notable, 0.0).otherwise(F.col("rest"))
-            kept = changes.select("title", (F.col("added") + taken).alias("added"), left.alias("rest"))
-            changes = kept.union(passed).groupBy("title").agg(F.sum("added").alias("added"), F.sum("rest").alias("rest"))
+            joined = changes.hint("shuffle_merge").join(links, F.col("title") == F.col("src"), "left")
+            changes = joined.select(F.inline(after)).groupBy("title").agg(F.sum("added").alias("added"), F.sum("rest").alias("rest"))
         changes = stored(changes, "rank-changes")
-    edges.unpersist()
+    links.unpersist()
     return changes.select("title", "added")
 
 

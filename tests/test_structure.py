@@ -5,7 +5,7 @@ import random
 from collections import defaultdict
 
 from linkrank.operators import history as H
-from linkrank.operators import ordering, structure
+from linkrank.operators import ordering, rank_update, structure
 from linkrank.operators.phrases import search_phrases, typical_pairs
 from linkrank.plans import feed, graphs, history
 from linkrank.session import stored
@@ -118,6 +118,22 @@ def test_phrases_of_any_length(spark):
     assert search_phrases(frame, phrases.limit(0)).count() == typical_pairs(frame.limit(0)).count() == 0
 
 
+def test_rank_changes_are_passed_on_in_one_chain(spark, monkeypatch):
+    plans = []
+
+    def watched(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stored(df, name)
+
+    monkeypatch.setattr(rank_update, "stored", watched)
+    edges = spark.createDataFrame([("a", "b", 0.5), ("a", "c", 0.5), ("b", "a", 1.0)], "src string, dst string, weight double")
+    rests = spark.createDataFrame([("a", 0.15), ("b", 0.15), ("c", 0.15)], "title string, rest double")
+    ranks = {row.title: row.added for row in rank_update.settled_changes(edges, rests, 1e-9).collect()}
+    assert math.isclose(ranks["a"], 0.15 + 0.85 * ranks["b"], rel_tol=1e-6) and math.isclose(ranks["b"], ranks["c"], rel_tol=1e-6)
+    # The changes are read once, however many rounds follow.
+    assert all(plan.count("Scan parquet") == 1 for plan in plans[1:])
+
+
 def test_groups_are_searched_by_number(spark, monkeypatch):
     moved = []
     monkeypatch.setattr(structure, "stored", lambda df, name: moved.append(df.dtypes) or stored(df, name))
