@@ -6,27 +6,64 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkrank.operators.graph import both_ways
+from linkrank.operators.ordering import with_positions
 from linkrank.session import stored
 
+#: Links above which a page is a hub, whose links aren't paired up one by one.
+HUB_LINKS = 500
+
 
 def related_pages(edges: DataFrame, count: int = 10) -> DataFrame:
     """``title, position, related, shared, similarity``: for every page the ``count`` pages most often linked together with it.
 
     ``shared`` is the number of pages that link to both, ``similarity`` its share
-    of those that link to either. Pages that are linked from one page are paired
-    up, so work grows with the number of linking pages, each of which has only
-    as many links as fit on a page. Counts are added up before they are moved.
+    of those that link to either. Pages linked from one page are paired up, unless
+    it is a hub with very many links. Pages are of one kind if the same hubs and
+    equally many pages link to them. Two pages that only hubs link to both are as
+    similar as their kinds, so the first few titles of each kind stand for all.
     """
-    links = stored(edges.select("src", "dst"), "links")
-    linkers = links.groupBy("dst").agg(F.count("*").alias("linkers"))
-    links = stored(links.join(linkers, "dst").select("src", "dst", "linkers"), "links-and-linkers")
-    pairs = links.toDF("src", "a", "of_a").join(links.toDF("src", "b", "of_b"), "src").where("a < b")
-    pairs = pairs.groupBy("a", "b").agg(F.count("*").alias("shared"), F.min("of_a").alias("of_a"), F.min("of_b").alias("of_b"))
-    similarity = F.col("shared") / (F.col("of_a") + F.col("of_b") - F.col("shared"))
-    both = pairs.select(both_ways("a", "b", ("title", "related")), "shared", similarity.alias("similarity"))
-    order = Window.partitionBy("title").orderBy(F.desc("similarity"), F.desc("shared"), "related")
-    placed = both.withColumn("position", F.row_number().over(order)).where(F.col("position") <= count)
-    return placed.select("title", "position", "related", "shared", "similarity")
+    titles = edges.select(F.explode(F.array("src", "dst")).alias("title")).distinct()
+    # Numbers follow the order of titles, and so stand for them in ties.
+    pages = stored(with_positions(titles, [F.col("title")], "page").select("title", "page"), "pages")
+    ends = [pages.toDF(end, f"{end}_page") for end in ("src", "dst")]
+    links = edges.join(ends[0], "src").join(ends[1], "dst").select(F.col("src_page").alias("src"), F.col("dst_page").alias("dst"))
+    links = stored(links, "page-links")
+    hubs = links.groupBy("src").agg(F.count("*").alias("links")).where(F.col("links") > HUB_LINKS).select("src", F.col("src").alias("hub"))
+    links = stored(links.join(hubs, "src", "left"), "links-and-hubs")
+    linked = links.groupBy("dst").agg(F.count("*").alias("linkers"), F.sort_array(F.collect_list("hub")).alias("hubs"))
+    linked = stored(linked, "linked-pages")
+    kinds = linked.select("linkers", "hubs").distinct().withColumn("kind", F.monotonically_increasing_id())
+    kinds = stored(kinds, "kinds")
+    linked = stored(linked.join(kinds, ["linkers", "hubs"]).select("dst", "kind"), "pages-by-kind")
+    of_a, of_b = (kinds.toDF(f"linkers_{x}", f"hubs_{x}", f"kind_{x}") for x in "ab")
+    similarity = F.col("shared") / (F.col("linkers_a") + F.col("linkers_b") - F.col("shared"))
+    best = [F.desc("similarity"), F.desc("shared"), F.col("related")]
+
+    def first(rows: DataFrame, of: str, most: int, order: list[Column]) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(of).orderBy(*order))
+        return rows.withColumn("position", place).where(F.col("position") <= most)
+
+    few = stored(links.where("hub IS NULL").join(linked, "dst").select("src", "dst", "kind"), "links-and-kinds")
+    pairs = few.toDF("src", "a", "kind_a").join(few.toDF("src", "b", "kind_b"), "src").where("a < b").groupBy("a", "b")
+    pairs = pairs.agg(F.count("*").alias("shared"), F.min("kind_a").alias("kind_a"), F.min("kind_b").alias("kind_b"))
+    pairs = pairs.join(of_a, "kind_a").join(of_b, "kind_b")
+    pairs = pairs.withColumn("shared", F.col("shared") + F.size(F.array_intersect("hubs_a", "hubs_b")))
+    both = pairs.select(both_ways("a", "b", ("page", "related")), "shared", similarity.alias("similarity"))
+    near = first(both, "page", count, best).drop("position")
+
+    held = kinds.select("kind", "linkers", F.explode("hubs").alias("hub"))
+    alike = held.toDF("kind_a", "linkers_a", "hub").join(held.toDF("kind_b", "linkers_b", "hub"), "hub")
+    alike = alike.groupBy("kind_a", "kind_b", "linkers_a", "linkers_b").agg(F.count("*").alias("shared"))
+    # One more than asked for, as a page may be among the first of its own kind.
+    heads = first(linked, "kind", count + 1, [F.col("dst")]).select(F.col("kind").alias("kind_b"), F.col("dst").alias("related"))
+    alike = alike.withColumn("similarity", similarity).join(heads, "kind_b")
+    alike = first(alike, "kind_a", count + 1, best).select(F.col("kind_a").alias("kind"), "related", "shared", "similarity")
+    far = linked.join(alike, "kind").where("dst <> related").select(F.col("dst").alias("page"), "related", "shared", "similarity")
+
+    # A pair that other pages link to as well is in both, with fewer common linkers in the second.
+    found = near.unionByName(far).groupBy("page", "related").agg(F.max("shared").alias("shared"), F.max("similarity").alias("similarity"))
+    named = first(found, "page", count, best).join(pages, "page").drop("page")
+    return named.join(pages.toDF("other", "related"), "related").select("title", "position", F.col("other").alias("related"), "shared", "similarity")
 
 
 def _one_left_out(text: Column) -> Column:

@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 
 from linkrank.operators.communities import page_communities
+from linkrank.operators import related
 from linkrank.operators.related import nearest_titles, related_pages
 from linkrank.plans import graphs
 
@@ -130,3 +131,20 @@ def test_related_pages_are_ranked_by_common_linkers(spark):
         ("w", 1, "z", 1, 0.5), ("x", 1, "y", 2, 1.0), ("x", 2, "z", 1, 0.333), ("y", 1, "x", 2, 1.0), ("y", 2, "z", 1, 0.333),
         ("z", 1, "w", 1, 0.5), ("z", 2, "x", 1, 0.333),
     ]
+
+
+def test_links_of_hubs_are_not_paired_up(spark, monkeypatch):
+    rng = random.Random(4)
+    titles = [f"p{i:02}" for i in range(60)]
+    edges = {(f"hub{at}", title) for at in range(3) for title in titles if rng.random() < 0.6}
+    edges |= {(f"s{at}", title) for at in range(25) for title in rng.sample(titles[:40], 3)}
+    linkers = defaultdict(set)
+    for src, dst in edges:
+        linkers[dst].add(src)
+    expected = set()
+    for title, own in linkers.items():
+        near = [(-len(own & other) / len(own | other), -len(own & other), name) for name, other in linkers.items() if name != title and own & other]
+        expected |= {(title, at, name, -shared, round(-share, 9)) for at, (share, shared, name) in enumerate(sorted(near)[:4], 1)}
+    monkeypatch.setattr(related, "HUB_LINKS", 10)
+    found = related_pages(spark.createDataFrame(sorted(edges), "src string, dst string"), 4).collect()
+    assert {(r.title, r.position, r.related, r.shared, round(r.similarity, 9)) for r in found} == expected and len(found) == len(expected)
