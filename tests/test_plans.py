@@ -102,3 +102,11 @@ def test_newest_revision_combines_before_the_shuffle(spark):
     assert plan.index("partial_max") > plan.index("Exchange")
     got = {r["title"]: r["rev_id"] for r in newest.collect()}
     assert got == {"hot": 479, "cold": 1}
+
+
+def test_rounds_need_not_sort_the_graph_again(spark):
+    graph = PR.RankGraph(*_graph(spark, [("a", "b"), ("b", "c"), ("c", "a")], ["a", "b", "c"]))
+    plan = _plan(graph.contributions(PR.reliable_checkpoint(graph.initial())))
+    above_cache = plan.split("InMemoryRelation")[0]
+    assert "SortMergeJoin [" in above_cache and "Sort [" not in above_cache
+    graph.release()
