@@ -25,18 +25,37 @@ def instants_literal(points: Sequence[tuple[int, str]]) -> Column:
     return F.array(*items)
 
 
-def snapshots_at(revs: DataFrame, points: Sequence[tuple[int, str]]) -> DataFrame:
-    """Default-profile snapshots ``point_id, title, rev_id, ts, links`` for every instant."""
-    ordered = sorted(points, key=lambda point: parse_cutoff(point[1]))
-    instants = instants_literal(ordered)
+def in_time_order(points: Sequence[tuple[int, str]]) -> list[tuple[int, str]]:
+    return sorted(points, key=lambda point: parse_cutoff(point[1]))
+
+
+def page_states(revs: DataFrame, points: Sequence[tuple[int, str]]) -> DataFrame:
+    """Each page's newest revision over a run of instants: ``title, rev_id, ts, links, since, until``.
+
+    ``since`` (included) and ``until`` (excluded) are positions among the instants in time order.
+    """
+    instants = instants_literal(in_time_order(points))
     slot = F.when(F.col("ts").isNull(), 0).otherwise(F.size(F.filter(instants, lambda p: p.cutoff_ts < F.col("ts"))))
+    # Revisions after the last instant drop out at the end, by their empty run. A condition on their
+    # slot would be moved down to the parser, and each time would be parsed again for every instant.
     best = F.max(F.struct("ts", "rev_id", "links")).alias("_w")
-    winners = revs.withColumn("_slot", slot).where(F.col("_slot") < len(ordered)).groupBy("title", "_slot").agg(best)
+    winners = revs.withColumn("since", slot).groupBy("title", "since").agg(best)
     # A title has at most one winner for each instant, so this window stays small.
-    following = F.lead("_slot", 1, len(ordered)).over(Window.partitionBy("title").orderBy("_slot"))
-    spans = winners.withColumn("_instants", following - F.col("_slot"))
-    held = spans.withColumn("_point", F.explode(F.slice(instants, F.col("_slot") + 1, F.col("_instants"))))
-    return held.select(F.col("_point.point_id").alias("point_id"), "title", "_w.rev_id", "_w.ts", "_w.links")
+    following = F.lead("since", 1, len(points)).over(Window.partitionBy("title").orderBy("since"))
+    runs = winners.withColumn("until", following).where(F.col("until") > F.col("since"))
+    return runs.select("title", "_w.rev_id", "_w.ts", "_w.links", "since", "until")
+
+
+def snapshots_at(revs: DataFrame, points: Sequence[tuple[int, str]]) -> DataFrame:
+    """Default-profile snapshots ``point_id, title, rev_id, ts, links`` for every instant."""
+    return at_instants(page_states(revs, points), points)
+
+
+def at_instants(states: DataFrame, points: Sequence[tuple[int, str]]) -> DataFrame:
+    """One row ``point_id, title, rev_id, ts, links`` for each instant that a page's state holds at."""
+    instants = instants_literal(in_time_order(points))
+    held = F.slice(instants, F.col("since") + 1, F.col("until") - F.col("since"))
+    return states.withColumn("_point", F.explode(held)).select("_point.point_id", "title", "rev_id", "ts", "links")
 
 
 def points_table(revs: DataFrame, points: Sequence[tuple[int, str]]) -> DataFrame:

@@ -10,8 +10,10 @@ from linkrank.operators import graph as G
 from linkrank.operators import history as H
 from linkrank.operators import revisions as R
 from linkrank.operators import snapshots as S
-from linkrank.operators.pagerank import pagerank, reliable_checkpoint
+from linkrank.operators.pagerank import reliable_checkpoint
+from linkrank.operators.snapshot_ranks import ranks_at_instants
 from linkrank.plans.common import DEFAULT_ROUNDS, valid_log
+from linkrank.session import stored
 from linkrank.sources.tables import snapshot_points
 
 EARLIER_POINT = 5
@@ -56,11 +58,12 @@ def _snapshots(spark: SparkSession, data_dir: str, points: list[tuple[int, str]]
     return reliable_checkpoint(S.snapshots_at(valid_log(spark, data_dir), points))
 
 
+def _states(spark: SparkSession, data_dir: str, points: list[tuple[int, str]]) -> DataFrame:
+    return stored(S.page_states(valid_log(spark, data_dir), points), "page-states")
+
+
 def _ranks_by_point(spark: SparkSession, data_dir: str, points, rounds: int) -> DataFrame:
-    snaps = _snapshots(spark, data_dir, points)
-    edges = G.weighted_edges(snaps, ["point_id"])
-    vertices = G.graph_vertices(snaps, edges, ["point_id"])
-    return pagerank(vertices, edges, rounds, keys=["point_id"])
+    return ranks_at_instants(_states(spark, data_dir, points), points, rounds)
 
 
 def graph_sizes_by_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,9 +95,9 @@ def rank_history_by_snapshot(spark: SparkSession, data_dir: str, rounds: int = D
 def rank_history_links(spark: SparkSession, data_dir: str, rounds: int = DEFAULT_ROUNDS) -> DataFrame:
     """Rank and link list of every page at every snapshot instant, to follow pages from snapshot to snapshot."""
     points = _points(spark, data_dir)
-    snaps = _snapshots(spark, data_dir, points)
-    edges = G.weighted_edges(snaps, ["point_id"])
-    ranks = pagerank(G.graph_vertices(snaps, edges, ["point_id"]), edges, rounds, keys=["point_id"])
+    states = _states(spark, data_dir, points)
+    ranks = ranks_at_instants(states, points, rounds)
+    snaps = S.at_instants(states, points)
     linked = ranks.join(G.adjacency(snaps, ["point_id"]), ["point_id", "title"], "left")
     links = F.coalesce("links", F.array().cast("array<string>")).alias("links")
     return linked.join(S.points_table(snaps, points), "point_id").select("point_id", "cutoff_ts", "title", "rank", links)

@@ -7,7 +7,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from linkrank.operators import pagerank as PR
-from linkrank.operators.revisions import HEADER_LINE_REGEX, parse_revisions
+from linkrank.operators.revisions import HEADER_LINE_REGEX, parse_revisions, valid_revisions
+from linkrank.operators.snapshot_ranks import INSTANTS_AT_ONCE, ranks_at_instants
+from linkrank.operators.snapshots import page_states, snapshots_at
 
 
 def _plan(df):
@@ -110,3 +112,40 @@ def test_rounds_need_not_sort_the_graph_again(spark):
     above_cache = plan.split("InMemoryRelation")[0]
     assert "SortMergeJoin [" in above_cache and "Sort [" not in above_cache
     graph.release()
+
+
+def test_snapshots_read_each_revision_once(spark):
+    records = spark.createDataFrame([("REVISION 1 2 T 2007-01-01T00:00:00Z u 1\nMAIN a",)], "record string")
+    points = [(1, "2006-01-01T00:00:00Z"), (2, "2008-01-01T00:00:00Z")]
+    plan = _plan(snapshots_at(valid_revisions(parse_revisions(records)), points))
+    assert plan.count("gettimestamp(") == 1
+    assert plan.count("split(") == 1
+    assert plan.count("regexp_extract_all(") == 1
+
+
+def test_ranks_at_many_instants_match_plain_model(spark):
+    # Made-up revisions of eight pages, some of them after the last instant or without a time.
+    rnd = random.Random(7)
+    days = INSTANTS_AT_ONCE + 4
+    revs = [
+        (f"v{rnd.randrange(8)}", i, rnd.choice([None, *range(1, days + 4)]), [f"v{rnd.randrange(12)}" for _ in range(rnd.randrange(4))])
+        for i in range(60)
+    ]
+    points = [(100 - day, f"2007-01-{day:02d}T00:00:00Z") for day in range(1, days + 1)]
+    table = spark.createDataFrame(revs, "title string, rev_id long, day int, links array<string>")
+    ts = F.to_timestamp(F.format_string("2007-01-%02dT00:00:00Z", "day"))
+    states = page_states(table.select("title", "rev_id", F.when(F.col("day").isNotNull(), ts).alias("ts"), "links"), points)
+    for rounds in (0, 3):
+        expected = {}
+        for day in range(1, days + 1):
+            newest = {}
+            for title, rev_id, at, links in sorted(revs, key=lambda r: (r[2] or 0, r[1])):
+                if (at or 0) <= day:
+                    newest[title] = links
+            edges = [(title, link) for title, links in newest.items() for link in links if link != title]
+            ranks = _model({*newest, *(dst for _, dst in edges)}, edges, rounds)
+            expected |= {(100 - day, title): rank for title, rank in ranks.items()}
+        rows = ranks_at_instants(states, points, rounds).collect()
+        got = {(r["point_id"], r["title"]): r["rank"] for r in rows}
+        assert len(rows) == len(got) and got.keys() == expected.keys()
+        assert all(abs(got[k] - expected[k]) < 1e-12 for k in got)
