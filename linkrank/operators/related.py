related_pages: pair up sets of hubs instead of kinds of pages

Symptom: the job spilled 206 MB to disk on 0.08 GB of input, all of it in one task that held 892 MB.
Evidence: every two kinds of pages with a common hub were paired up (18.0 million pairs). The table of kinds is small in bytes, so a single task read it and made all pairs.
Fix: pages with the same hubs are compared as one set, since those with the fewest linkers come first for any other page. Each two sets are paired once, spread over all shuffle partitions, and pairs that can't be among the most similar are dropped before ranking.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1305 -> 1218 s, shuffle 4.73 -> 3.35 GB, spill 1.24 -> 0.00 GB, read 0.99 -> 0.99 GB, longest task 92 -> 22 s, peak JVM execution memory of a task 2704 -> 929 MB; at 6 GB of input CPU 10782 -> 7313 s, shuffle 54.15 -> 25.34 GB, spill 14.44 -> 4.94 GB, read 5.90 -> 5.93 GB, longest task 226 -> 73 s, peak JVM execution memory of a task 1910 -> 1136 MB; with hot keys, at 1 GB of input CPU 1563 -> 1152 s, shuffle 4.73 -> 3.35 GB, spill 1.24 -> 0.00 GB, read 0.99 -> 0.99 GB, longest task 107 -> 20 s, peak JVM execution memory of a task 2704 -> 929 MB.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from linkrank.operators.graph import both_ways
 from linkrank.operators.ordering import with_positions
+from linkrank.operators.pagerank import shuffle_partitions
 from linkrank.session import stored
 
 #: Links above which a page is a hub, whose links aren't paired up one by one.
@@ -20,7 +21,8 @@ def related_pages(edges: DataFrame, count: int = 10) -> DataFrame:
     of those that link to either. Pages linked from one page are paired up, unless
     it is a hub with very many links. Pages are of one kind if the same hubs and
     equally many pages link to them. Two pages that only hubs link to both are as
-    similar as their kinds, so the first few titles of each kind stand for all.
+    similar as their kinds, and of pages with the same hubs, those with the fewest
+    linkers are the most similar to any other. So the first few of them stand for all.
     """
     titles = edges.select(F.explode(F.array("src", "dst")).alias("title")).distinct()
     # Numbers follow the order of titles, and so stand for them in ties.
@@ -32,10 +34,11 @@ def related_pages(edges: DataFrame, count: int = 10) -> DataFrame:
     links = stored(links.join(hubs, "src", "left"), "links-and-hubs")
     linked = links.groupBy("dst").agg(F.count("*").alias("linkers"), F.sort_array(F.collect_list("hub")).alias("hubs"))
     linked = stored(linked, "linked-pages")
-    kinds = linked.select("linkers", "hubs").distinct().withColumn("kind", F.monotonically_increasing_id())
-    kinds = stored(kinds, "kinds")
-    linked = stored(linked.join(kinds, ["linkers", "hubs"]).select("dst", "kind"), "pages-by-kind")
-    of_a, of_b = (kinds.toDF(f"linkers_{x}", f"hubs_{x}", f"kind_{x}") for x in "ab")
+    sets = stored(linked.select("hubs").distinct().withColumn("set", F.monotonically_increasing_id()), "hub-sets")
+    kinds = linked.select("linkers", "hubs").distinct().join(sets, "hubs").withColumn("kind", F.monotonically_increasing_id())
+    kinds = stored(kinds.select("linkers", "hubs", "kind", "set"), "kinds")
+    linked = stored(linked.join(kinds, ["linkers", "hubs"]).select("dst", "linkers", "kind", "set"), "pages-by-kind")
+    of_a, of_b = (kinds.select("linkers", "hubs", "kind").toDF(f"linkers_{x}", f"hubs_{x}", f"kind_{x}") for x in "ab")
     similarity = F.col("shared") / (F.col("linkers_a") + F.col("linkers_b") - F.col("shared"))
     best = [F.desc("similarity"), F.desc("shared"), F.col("related")]
 
@@ -51,13 +54,21 @@ def related_pages(edges: DataFrame, count: int = 10) -> DataFrame:
     both = pairs.select(both_ways("a", "b", ("page", "related")), "shared", similarity.alias("similarity"))
     near = first(both, "page", count, best).drop("position")
 
-    held = kinds.select("kind", "linkers", F.explode("hubs").alias("hub"))
-    alike = held.toDF("kind_a", "linkers_a", "hub").join(held.toDF("kind_b", "linkers_b", "hub"), "hub")
-    alike = alike.groupBy("kind_a", "kind_b", "linkers_a", "linkers_b").agg(F.count("*").alias("shared"))
-    # One more than asked for, as a page may be among the first of its own kind.
-    heads = first(linked, "kind", count + 1, [F.col("dst")]).select(F.col("kind").alias("kind_b"), F.col("dst").alias("related"))
-    alike = alike.withColumn("similarity", similarity).join(heads, "kind_b")
-    alike = first(alike, "kind_a", count + 1, best).select(F.col("kind_a").alias("kind"), "related", "shared", "similarity")
+    # One more than asked for, as a page may be among the first of its own hubs.
+    heads = first(linked, "set", count + 1, [F.col("linkers"), F.col("dst")])
+    heads = stored(heads.select("set", "position", F.col("linkers").alias("linkers_b"), F.col("dst").alias("related")), "first-pages")
+    held = heads.where("position = 1").join(sets, "set").select("set", "linkers_b", "related", F.explode("hubs").alias("hub"))
+    # Few rows make many pairs, so they are spread over as many tasks as large tables.
+    held = held.repartition(shuffle_partitions(edges.sparkSession), "hub")
+    place = F.row_number().over(Window.partitionBy("hub").orderBy("linkers_b", "related"))
+    held = held.select("hub", "set", (place <= count + 1).alias("early"))
+    common = held.toDF("hub", "a", "early_a").join(held.toDF("hub", "b", "early_b"), "hub").where("a <= b").groupBy("a", "b")
+    common = common.agg(F.count("*").alias("shared"), F.max("early_a").alias("early_a"), F.max("early_b").alias("early_b"))
+    ways = (F.struct(F.col(x).alias("set_a"), F.col(y).alias("set"), F.col(f"early_{y}").alias("early")) for x, y in ("ab", "ba"))
+    # With one hub in common, only the hub's first pages can be among the most similar.
+    alike = common.select("shared", F.inline(F.array_distinct(F.array(*ways)))).where("shared > 1 OR early").join(heads.drop("position"), "set")
+    alike = alike.join(kinds.select(F.col("set").alias("set_a"), "kind", F.col("linkers").alias("linkers_a")), "set_a")
+    alike = first(alike.withColumn("similarity", similarity), "kind", count + 1, best).select("kind", "related", "shared", "similarity")
     far = linked.join(alike, "kind").where("dst <> related").select(F.col("dst").alias("page"), "related", "shared", "similarity")
 
     # A pair that other pages link to as well is in both, with fewer common linkers in the second.

@@ -148,3 +148,47 @@ def test_links_of_hubs_are_not_paired_up(spark, monkeypatch):
     monkeypatch.setattr(related, "HUB_LINKS", 10)
     found = related_pages(spark.createDataFrame(sorted(edges), "src string, dst string"), 4).collect()
     assert {(r.title, r.position, r.related, r.shared, round(r.similarity, 9)) for r in found} == expected and len(found) == len(expected)
+
+
+def joined_rows(node):
+    """Rows that come out of each join of a plan that has run."""
+    kind = node.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return joined_rows(node.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return joined_rows(node.plan())
+    own = [node.metrics().apply("numOutputRows").value()] if "Join" in kind else []
+    return own + [n for at in range(node.children().size()) for n in joined_rows(node.children().apply(at))]
+
+
+def test_pages_of_the_same_hubs_are_compared_once(spark, monkeypatch):
+    # Each page has another number of linkers, but all have the same two hubs.
+    titles = [f"p{at:02}" for at in range(40)]
+    edges = [(hub, title) for hub in ("hub1", "hub2") for title in titles]
+    edges += [(f"{title}-s{n}", title) for at, title in enumerate(titles) for n in range(at)]
+    monkeypatch.setattr(related, "HUB_LINKS", 10)
+    found = related_pages(spark.createDataFrame(edges, "src string, dst string"), 2)
+    rows = {(r.title, r.position): (r.related, r.shared, round(r.similarity, 9)) for r in found.collect()}
+    expected = {}
+    for at, title in enumerate(titles):
+        first = [n for n in range(3) if n != at][:2]
+        expected |= {(title, place): (titles[n], 2, round(2 / (at + n + 2), 9)) for place, n in enumerate(first, 1)}
+    assert rows == expected
+    # Far fewer than the 40 * 40 pairs of pages.
+    assert max(joined_rows(found._jdf.queryExecution().executedPlan())) < 400
+
+
+def test_one_common_hub_and_several(spark, monkeypatch):
+    rng = random.Random(8)
+    edges = {(f"hub{hub}", f"p{at:03}") for at in range(150) for hub in rng.sample(range(6), rng.choice((1, 1, 2, 2, 3, 6)))}
+    edges |= {(f"p{at:03}-s{n}", f"p{at:03}") for at in range(150) for n in range(rng.choice((0, 0, 1, 4)))}
+    linkers = defaultdict(set)
+    for src, dst in edges:
+        linkers[dst].add(src)
+    expected = set()
+    for title, own in linkers.items():
+        near = [(-len(own & other) / len(own | other), -len(own & other), name) for name, other in linkers.items() if name != title and own & other]
+        expected |= {(title, at, name, -shared, round(-share, 9)) for at, (share, shared, name) in enumerate(sorted(near)[:3], 1)}
+    monkeypatch.setattr(related, "HUB_LINKS", 10)
+    found = related_pages(spark.createDataFrame(sorted(edges), "src string, dst string"), 3).collect()
+    assert {(r.title, r.position, r.related, r.shared, round(r.similarity, 9)) for r in found} == expected and len(found) == len(expected)
