phrase_search: leave out unwanted runs of words before shuffling

Symptom: with ten times the lines, the job shuffled 21 times the data and took 15 times the CPU seconds.
Evidence: every run of two words of the corpus was counted and shuffled (5.1 million rows) before the few that are searched for were picked. Once the phrases no longer fitted a broadcast, all runs were shuffled a second time.
Fix: the phrases' hash values, in a table of bounded size, first pick the runs that can match. Only those are counted and compared exactly. The phrases are worked out once instead of for each use.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 652 -> 529 s, shuffle 2.36 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 1.30 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 705 -> 403 MB; at 6 GB of input CPU 5135 -> 3021 s, shuffle 23.92 -> 9.97 GB, spill 6.69 -> 1.50 GB, read 9.29 -> 8.92 GB, longest task 149 -> 72 s, peak JVM execution memory of a task 2215 -> 1275 MB; with hot keys, at 1 GB of input CPU 624 -> 558 s, shuffle 2.36 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 1.30 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 705 -> 403 MB.

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from linkrank.functions.text import whitespace_tokens
 from linkrank.session import stored
 
+#: Hash values by which phrases are first told from other runs of words. Their table never has more rows, however many phrases there are.
+PHRASE_SLOTS = 1 << 20
+
 
 def lines_of_words(lines: DataFrame) -> DataFrame:
     """``source, line_no, words``: each line once, however often its file was loaded."""
@@ -50,10 +53,14 @@ def search_phrases(lines: DataFrame, phrases: DataFrame, best: int = 10) -> Data
     lines = stored(lines_of_words(lines), "words")
     sizes = lines.groupBy("source").agg(F.sum(F.size("words")).alias("size"))
     files, mean = sizes.agg(F.count("*"), F.avg("size")).first()
-    wanted = phrases.select("words").where(F.size("words") > 0).distinct()
+    wanted = stored(phrases.select("words").where(F.size("words") > 0).distinct(), "phrases")
     lengths = [row[0] for row in wanted.select(F.size("words")).distinct().collect()]
     runs = F.flatten(F.array(*(runs_of_words(F.col("words"), length) for length in lengths))) if lengths else F.array("words")
-    found = lines.select("source", F.explode(runs).alias("words")).groupBy("words", "source").agg(F.count("*").alias("occurrences"))
+    # Most runs are no phrase that is searched for, so they are left out before any are moved between tasks.
+    slot = F.pmod(F.xxhash64("words"), F.lit(PHRASE_SLOTS)).alias("slot")
+    hits = lines.select("source", F.explode(runs).alias("words")).select("source", "words", slot)
+    hits = hits.join(F.broadcast(wanted.select(slot).distinct()), "slot", "left_semi")
+    found = hits.groupBy("words", "source").agg(F.count("*").alias("occurrences"))
     found = stored(found.join(wanted, "words", "left_semi"), "phrase-hits")
     spread = found.groupBy("words").agg(F.count("*").alias("n"))
     f = F.col("occurrences")

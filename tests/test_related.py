@@ -7,6 +7,7 @@ from linkrank.operators.communities import page_communities
 from linkrank.operators import related
 from linkrank.operators.related import nearest_titles, related_pages
 from linkrank.plans import graphs
+from planmetrics import counted
 
 
 def quality(links, community):
@@ -150,17 +151,6 @@ def test_links_of_hubs_are_not_paired_up(spark, monkeypatch):
     assert {(r.title, r.position, r.related, r.shared, round(r.similarity, 9)) for r in found} == expected and len(found) == len(expected)
 
 
-def joined_rows(node):
-    """Rows that come out of each join of a plan that has run."""
-    kind = node.getClass().getSimpleName()
-    if kind == "AdaptiveSparkPlanExec":
-        return joined_rows(node.executedPlan())
-    if kind.endswith("QueryStageExec"):
-        return joined_rows(node.plan())
-    own = [node.metrics().apply("numOutputRows").value()] if "Join" in kind else []
-    return own + [n for at in range(node.children().size()) for n in joined_rows(node.children().apply(at))]
-
-
 def test_pages_of_the_same_hubs_are_compared_once(spark, monkeypatch):
     # Each page has another number of linkers, but all have the same two hubs.
     titles = [f"p{at:02}" for at in range(40)]
@@ -175,7 +165,7 @@ def test_pages_of_the_same_hubs_are_compared_once(spark, monkeypatch):
         expected |= {(title, place): (titles[n], 2, round(2 / (at + n + 2), 9)) for place, n in enumerate(first, 1)}
     assert rows == expected
     # Far fewer than the 40 * 40 pairs of pages.
-    assert max(joined_rows(found._jdf.queryExecution().executedPlan())) < 400
+    assert max(counted(found, "Join", "numOutputRows")) < 400
 
 
 def test_one_common_hub_and_several(spark, monkeypatch):

@@ -5,10 +5,11 @@ import random
 from collections import defaultdict
 
 from linkrank.operators import history as H
-from linkrank.operators import ordering, rank_update, structure
+from linkrank.operators import ordering, phrases, rank_update, structure
 from linkrank.operators.phrases import search_phrases, typical_pairs
 from linkrank.plans import feed, graphs, history
 from linkrank.session import stored
+from planmetrics import counted
 
 
 def reachable(follow, start):
@@ -118,6 +119,32 @@ def test_phrases_of_any_length(spark):
     assert search_phrases(frame, phrases.limit(0)).count() == typical_pairs(frame.limit(0)).count() == 0
 
 
+def test_only_searched_phrases_are_moved_between_tasks(spark, monkeypatch):
+    moved = []
+
+    def watched(df, name):
+        if name == "phrase-hits":
+            df.collect()
+            moved.extend(counted(df, "ShuffleExchangeExec", "shuffleRecordsWritten"))
+        return stored(df, name)
+
+    monkeypatch.setattr(phrases, "stored", watched)
+    lines = [("f", at, f"a b {' '.join(f'w{at}-{n}' for n in range(30))}") for at in range(20)]
+    wanted = spark.createDataFrame([(["a", "b"],), (None,), (["a", None],)], "words array<string>")
+    found = search_phrases(spark.createDataFrame(lines, "source string, line_no long, line string"), wanted)
+    assert [(r.phrase, r.source, r.occurrences) for r in found.collect()] == [("a b", "f", 20)]
+    # The lines have over 600 runs of two words.
+    assert 0 < max(moved) < 60
+
+
+def test_phrases_that_share_a_hash_value_stay_apart(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "PHRASE_SLOTS", 1)
+    lines = [("f", 1, "a b c a b"), ("g", 1, "b c"), ("g", 2, None)]
+    frame = spark.createDataFrame(lines, "source string, line_no long, line string")
+    found = search_phrases(frame, spark.createDataFrame([(["a", "b"],), (["x", "y"],)], "words array<string>"))
+    assert [(r.phrase, r.source, r.occurrences) for r in found.collect()] == [("a b", "f", 2)]
+
+
 def test_rank_changes_are_passed_on_in_one_chain(spark, monkeypatch):
     plans = []
 
