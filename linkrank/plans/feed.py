revision_archive: go through log and feed once each

Symptom: the job parsed the whole log twice and removed the feed's redeliveries twice, once for the archive and once for the rows set aside. Adding the feed also read and shuffled the entire archive.
Evidence: on 0.09 GB, two stages each read all 474,955 log records, two each shuffled all 160,000 feed events, and the load was compared with all 465,819 stored revisions.
Fix: the parsed log and the feed without redeliveries are stored once, apart by whether a row is usable, and both uses read their own part. A load is compared only with stored revisions of its own months.
Effect: at 1 GB of input CPU 674 -> 580 s, shuffle 5.25 -> 3.86 GB, spill 0.00 -> 0.00 GB, read 3.78 -> 3.39 GB, longest task 15 -> 20 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 2912 -> 2320 s, shuffle 31.82 -> 23.45 GB, spill 0.00 -> 0.00 GB, read 23.21 -> 20.85 GB, longest task 26 -> 27 s, peak JVM execution memory of a task 302 -> 336 MB; with hot keys, at 1 GB of input CPU 669 -> 611 s, shuffle 5.25 -> 3.86 GB, spill 0.00 -> 0.00 GB, read 3.78 -> 3.39 GB, longest task 13 -> 18 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -11,13 +11,13 @@ from linkrank.operators import rank_update as U
 from linkrank.operators import revisions as R
 from linkrank.operators.graph import weighted_edges
 from linkrank.operators.pagerank import pagerank
-from linkrank.plans.common import DEFAULT_ROUNDS, default_graph, valid_log
+from linkrank.plans.common import DEFAULT_ROUNDS, default_graph, parsed_log, valid_log
 from linkrank.plans.ranking import rounds_sql
 from linkrank.plans.revisions import PARSED_REVISIONS_CTE
-from linkrank.session import fresh_path
+from linkrank.session import fresh_path, stored
 from linkrank.sources.revision_archive import RevisionArchive
 from linkrank.sources.snapshot_store import SnapshotStore
-from linkrank.sources.tables import revision_feed, revision_log
+from linkrank.sources.tables import revision_feed
 
 
 def feed_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,12 +72,19 @@ def revision_archive(spark: SparkSession, data_dir: str, base_path: str | None =
     """
     base = base_path or fresh_path(spark, "revision-archive")
     archive = RevisionArchive(spark, f"{base}/revisions")
-    archive.create(valid_log(spark, data_dir))
-    events = FD.dedupe_feed(revision_feed(spark, data_dir))
-    archive.add(FD.usable_updates(events))
-    rejected = R.quarantine_records(revision_log(spark, data_dir)).where(F.col("reason") != "bad_time")
+    # Log and feed are gone through once each. Only records that can't be used keep their text.
+    usable = F.col("title").isNotNull() & F.col("links").isNotNull()
+    parsed = parsed_log(spark, data_dir, keep_record=True).withColumn("usable", usable)
+    log = parsed.select(*R.REVISION_COLUMNS, F.when(~F.col("usable"), F.col("record")).alias("record"), "usable")
+    log = stored(log, "parsed-log", by="usable")
+    archive.create(R.valid_revisions(log.where("usable")))
+    rejected = R.quarantine_records(log.where("NOT usable")).where(F.col("reason") != "bad_time")
     rejected.write.parquet(f"{base}/rejected_records")
-    FD.feed_rejections(events).write.parquet(f"{base}/rejected_events")
+    events = FD.dedupe_feed(revision_feed(spark, data_dir))
+    usable = FD.rejection_reason(F.col("title"), F.col("links")).isNull()
+    events = stored(events.withColumn("usable", usable), "feed-events", by="usable")
+    archive.add(FD.usable_updates(events.where("usable")))
+    FD.feed_rejections(events.where("NOT usable")).write.parquet(f"{base}/rejected_events")
     return archive.read()
 
 

@@ -52,11 +52,12 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, by: str | None = None) -> DataFrame:
     """``df`` written once below the checkpoint root and read back.
 
     Unlike a checkpoint, the table read back has the size of its files, so plans of long loops keep right estimates.
+    With ``by``, rows lie apart by that column, and a filter on it reads no others.
     """
     path = fresh_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=by)
     return df.sparkSession.read.schema(df.schema).parquet(path)

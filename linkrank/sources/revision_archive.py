@@ -30,8 +30,10 @@ class RevisionArchive:
         self._write(self._distinct(revisions), "errorifexists")
 
     def add(self, revisions: DataFrame) -> None:
-        """Add those revisions that aren't stored yet."""
-        stored = self.read().select(*(F.col(name).alias(f"_{name}") for name in (*REVISION_COLUMNS, "month")))
+        """Add those revisions that aren't stored yet. Only the months they are of are compared."""
+        months = [row.month for row in revisions.select(utc_month(F.col("ts")).alias("month")).distinct().collect()]
+        alike = F.col("month").isin([month for month in months if month]) | (F.col("month").isNull() & F.lit(None in months))
+        stored = self.read().where(alike).select(*(F.col(name).alias(f"_{name}") for name in (*REVISION_COLUMNS, "month")))
         same = reduce(and_, (F.col(name).eqNullSafe(F.col(f"_{name}")) for name in (*REVISION_COLUMNS, "month")))
         self._write(self._distinct(revisions).join(stored, same, "left_anti"), "append")
 

@@ -4,11 +4,13 @@ import math
 import unicodedata
 from collections import defaultdict
 
+from linkrank.operators import revisions
 from linkrank.operators.graph import graph_vertices, link_edges
 from linkrank.operators.pagerank import pagerank, pagerank_from
 from linkrank.operators.paths import click_distances
 from linkrank.plans import feed, graphs, history, ranking, state
 from linkrank.sources.revision_archive import RevisionArchive
+from planmetrics import counted
 
 
 def text_lines(path):
@@ -79,6 +81,50 @@ def test_rank_history_links(spark, sf001):
     assert len(rows) == history.rank_history_by_snapshot(spark, sf001).count()
 
 
+def test_archive_goes_through_the_log_once(spark, tmp_path, monkeypatch):
+    # Records and events are made up for this test; some of them are broken.
+    good = [f"REVISION 1 {at} p{at % 3} 2006-0{at % 4 + 1}-05T00:00:00Z u 1\nMAIN a b" for at in range(12)]
+    untimed = ["REVISION 1 99 p then u 1\nMAIN a"]
+    bad = ["", "MAIN a", "MAIN a", "REVISION 1 5  2006-01-05T00:00:00Z u 1\nMAIN a", "REVISION 1 5 p 2006-01-05T00:00:00Z u 1"]
+    spark.createDataFrame([(r,) for r in good + good[:2] + untimed + bad], "record string").write.parquet(f"{tmp_path}/revision_log.parquet")
+    event = "event_id string, page_id long, rev_id long, title string, rev_ts string, ingested_at string, editor string, minor boolean, links array<string>, comment string"
+    events = [
+        ("e1", 1, 1, "p1", "2006-02-05", "2006-05-01", "u", False, ["a", "", "b"], None),
+        ("e2", 1, 50, "p1", "2006-02-06", "2006-05-01", "u", False, ["c"], None),
+        ("e2", 1, 50, "p1", "2006-02-06", "2006-05-02", "u", False, ["c"], None),
+        ("e3", 1, 99, "p", None, "2006-05-01", "u", False, ["a"], None),
+        ("e4", 1, 51, None, "2006-02-06", "2006-05-01", "u", False, ["c"], None),
+        ("e5", 1, 52, "p1", "2006-02-06", "2006-05-01", "u", False, None, None),
+    ]
+    feed_rows = spark.createDataFrame(events, event).selectExpr("* EXCEPT (rev_ts, ingested_at)", "timestamp(rev_ts) rev_ts", "timestamp(ingested_at) ingested_at")
+    feed_rows.write.parquet(f"{tmp_path}/revision_feed.parquet")
+
+    parsed, compared = [], []
+    parse, write = revisions.parse_revisions, RevisionArchive._write
+
+    def counted_parse(records, *args, **kwargs):
+        parsed.append(records.count())
+        return parse(records, *args, **kwargs)
+
+    def counted_write(self, rows, mode):
+        rows.collect()
+        compared.append(sum(counted(rows, "FileSourceScanExec", "numOutputRows")))
+        write(self, rows, mode)
+
+    monkeypatch.setattr(revisions, "parse_revisions", counted_parse)
+    monkeypatch.setattr(RevisionArchive, "_write", counted_write)
+    found = feed.revision_archive(spark, str(tmp_path), str(tmp_path / "out")).collect()
+    # The log's twelve timed revisions and the untimed one; of the feed, only e2 is new.
+    assert sorted(r.rev_id for r in found) == [*range(12), 50, 99]
+    reasons = spark.read.parquet(f"{tmp_path}/out/rejected_records").collect()
+    assert sorted(map(tuple, reasons)) == sorted(zip(bad, ["empty", "no_header", "no_header", "no_title", "no_links"]))
+    assert sorted(map(tuple, spark.read.parquet(f"{tmp_path}/out/rejected_events").collect())) == [("e4", "no_title"), ("e5", "no_links")]
+    # All 20 records are parsed once, and then only the 5 that can't be used.
+    assert sum(parsed) == 20 + 5
+    # The load's 3 events meet the 3 stored revisions of their month and the untimed one.
+    assert compared[1] == 3 + 3 + 1
+
+
 def test_archive_takes_a_load_twice(spark, sf001, tmp_path):
     stored = feed.revision_archive(spark, sf001, str(tmp_path))
     before = stored.count()
